@@ -79,3 +79,27 @@ __all__ = [
     "MONTH_NAMES", "guarded_int", "guarded_double", "guarded_date",
     "month_label_to_date", "census_number", "hour_of_day", "_col",
 ]
+
+
+# ---- the same rules as DuckDB SQL text, for reference queries in tests -------
+# Each template takes the column or expression as {c}.
+
+LABEL_MONTH_SQL = (
+    "(case when regexp_full_match(lower(regexp_replace(trim({c}, ' '), ' +', ' ', 'g')), "
+    "'(" + "|".join(MONTH_NAMES) + ") [0-9]{{4}}') "
+    "then make_date(cast(split_part(regexp_replace(trim({c}, ' '), ' +', ' ', 'g'), ' ', 2) as integer), "
+    "cast(list_position([" + ", ".join(f"'{m}'" for m in MONTH_NAMES) + "], "
+    "lower(split_part(regexp_replace(trim({c}, ' '), ' +', ' ', 'g'), ' ', 1))) as integer), 1) end)"
+)
+
+HOUR_OF_DAY_SQL = (
+    "(case when regexp_full_match(trim({c}, ' '), '[0-9]{{1,2}}:[0-9]{{2}}') "
+    "then cast(split_part(trim({c}, ' '), ':', 1) as integer) "
+    "when regexp_full_match(trim({c}, ' '), '[0-9]{{3,4}}') "
+    "then cast(left(lpad(trim({c}, ' '), 4, '0'), 2) as integer) end)"
+)
+
+CENSUS_NUMBER_SQL = (
+    "(case when regexp_full_match(trim({c}, ' '), '-?[0-9]+') "
+    "and try_cast(trim({c}, ' ') as {t}) >= 0 then try_cast(trim({c}, ' ') as {t}) end)"
+)

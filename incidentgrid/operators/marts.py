@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentgrid.functions.calendar import event_month
-from incidentgrid.functions.parse import hour_of_day
+from incidentgrid.functions.parse import HOUR_OF_DAY_SQL, hour_of_day
 from incidentgrid.operators.temporal import (
     ACS_COLUMNS,
     attach_nearest_vintage,
@@ -69,3 +69,57 @@ def zcta_mart(assigned: DataFrame, acs: DataFrame, weather_monthly: DataFrame) -
     )
     with_acs = attach_nearest_vintage(groups, acs, year_col="_year")
     return monthly_weather_join(with_acs, weather_monthly).select(*ZCTA_MART_COLUMNS)
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------
+
+NEIGHBORHOOD_MART_CTE = """neighborhood_mart as (
+  select report_month_year, neighborhood, offense_category, offense_type,
+         cast(sum(coalesce(offense_count, 0)) as bigint) as offense_count
+  from clean_offenses where report_month_year is not null
+  group by report_month_year, neighborhood, offense_category, offense_type
+)"""
+
+HOURLY_ROLLUP_CTE = """hourly_rollup as (
+  select occur_hour, offense_category, neighborhood, report_month_year, month_start,
+         cast(sum(coalesce(offense_count, 0)) as bigint) as offense_count
+  from (select """ + HOUR_OF_DAY_SQL.format(c="occur_time") + """ as occur_hour,
+               offense_category, neighborhood, report_month_year,
+               cast(date_trunc('month', occur_date) as date) as month_start, offense_count
+        from clean_offenses where occur_date is not null) t
+  where occur_hour between 0 and 23
+  group by occur_hour, offense_category, neighborhood, report_month_year, month_start
+)"""
+
+# Needs clean_acs, assigned and weather_load CTEs.
+ZCTA_MART_CTE = """monthly_weather as (
+  select cast(date_trunc('month', obs_date) as date) as month_start,
+         avg(temp_max_c) as avg_temp_max_c, sum(precip_mm) as total_precip_mm
+  from weather_load group by 1
+),
+zcta_groups as (
+  select cast(date_trunc('month', coalesce(occur_date, report_date)) as date) as month_start,
+         zcta, neighborhood, offense_category, offense_type,
+         cast(sum(coalesce(offense_count, 0)) as bigint) as offense_count
+  from assigned
+  where zcta is not null and coalesce(occur_date, report_date) is not null
+  group by 1, 2, 3, 4, 5
+),
+nearest_vintage as (
+  select g.zcta, g.year,
+         arg_min(a.acs_year, abs(cast(a.acs_year as integer) - g.year) * 100000
+                             + cast(a.acs_year as integer)) as acs_year
+  from (select distinct zcta, cast(year(month_start) as integer) as year from zcta_groups) g
+  left join clean_acs a on a.zcta = g.zcta
+  group by g.zcta, g.year
+),
+zcta_mart as (
+  select g.month_start, g.zcta, g.neighborhood, g.offense_category, g.offense_type,
+         a.acs_year, a.population, a.poverty_universe, a.poverty_count, a.poverty_rate_pct,
+         a.median_household_income, w.avg_temp_max_c as month_avg_high_temp_c,
+         w.total_precip_mm as month_total_precip_mm, g.offense_count
+  from zcta_groups g
+  left join nearest_vintage n on n.zcta = g.zcta and n.year = year(g.month_start)
+  left join clean_acs a on a.zcta = g.zcta and a.acs_year = n.acs_year
+  left join monthly_weather w on w.month_start = g.month_start
+)"""

@@ -187,3 +187,55 @@ def point_in_polygon_join(offenses: DataFrame, boundaries: DataFrame,
                         cell_deg=cell_deg, band_deg=band_deg)
     keep = [c for c in offenses.columns if c != "occur_time"]
     return offenses.select(*keep).join(zones, [lon, lat], "left").select(*keep, "zcta")
+
+
+# Reference SQL (DuckDB): a brute-force version of the same assignment over the
+# ``clean_offenses`` and ``boundaries`` CTEs. It tests every edge of every part
+# whose bounding box holds the point and finds crossings by interpolating the
+# edge's x at the point's latitude, independently of the banded plan above.
+ASSIGNMENT_CTE = """pip_parts as (
+  select zcta, generate_subscripts(geom, 1) as part, unnest(geom) as poly from boundaries
+),
+pip_rings as (select zcta, part, unnest(poly) as ring from pip_parts),
+pip_ring_idx as (select zcta, part, ring, unnest(range(1, len(ring) + 1)) as i from pip_rings),
+pip_edges as (
+  select zcta, part,
+         ring[i][1] as xa, ring[i][2] as ya,
+         ring[(i % len(ring)) + 1][1] as xb, ring[(i % len(ring)) + 1][2] as yb
+  from pip_ring_idx
+),
+pip_boxes as (
+  select zcta, part, min(least(xa, xb)) as xmin, max(greatest(xa, xb)) as xmax,
+         min(least(ya, yb)) as ymin, max(greatest(ya, yb)) as ymax
+  from pip_edges group by zcta, part
+),
+pip_points as (
+  select distinct open_data_lon as px, open_data_lat as py from clean_offenses
+  where open_data_lon is not null and open_data_lat is not null
+),
+pip_candidates as (
+  select p.px, p.py, b.zcta, b.part from pip_points p join pip_boxes b
+    on p.px between b.xmin and b.xmax and p.py between b.ymin and b.ymax
+),
+pip_tests as (
+  select c.px, c.py, c.zcta, c.part,
+         bool_or((e.xb - e.xa) * (c.py - e.ya) = (e.yb - e.ya) * (c.px - e.xa)
+                 and c.px between least(e.xa, e.xb) and greatest(e.xa, e.xb)
+                 and c.py between least(e.ya, e.yb) and greatest(e.ya, e.yb)) as on_edge,
+         sum(case when (e.ya > c.py) <> (e.yb > c.py)
+                   and c.px < e.xa + (c.py - e.ya) * (e.xb - e.xa) / (e.yb - e.ya)
+                  then 1 else 0 end) as crossings
+  from pip_candidates c join pip_edges e on c.zcta = e.zcta and c.part = e.part
+  group by c.px, c.py, c.zcta, c.part
+),
+pip_zones as (
+  select px, py, min(zcta) as zcta from pip_tests
+  where on_edge or crossings % 2 = 1 group by px, py
+),
+assigned as (
+  select o.case_number, o.neighborhood, o.offense_category, o.offense_type,
+         o.council_district, o.offense_count, o.open_data_lat, o.open_data_lon,
+         o.occur_date, o.report_date, o.report_month_year, o._loaded_at, z.zcta
+  from clean_offenses o left join pip_zones z
+    on o.open_data_lon = z.px and o.open_data_lat = z.py
+)"""

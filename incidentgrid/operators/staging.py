@@ -74,3 +74,63 @@ def clean_points(reference: DataFrame) -> DataFrame:
 
 def clean_weather(weather: DataFrame) -> DataFrame:
     return weather.select("obs_date", "temp_max_c", "precip_mm", "_loaded_at")
+
+
+# ---- reference SQL (DuckDB) over the landed ``offenses`` and ``acs_rows`` views --
+
+def _blank(c: str) -> str:
+    return f"nullif(trim({c}, ' '), '') as {c}"
+
+
+def int_sql(c: str) -> str:
+    return (f"(case when regexp_full_match(trim({c}, ' '), '[0-9]+') "
+            f"then try_cast(trim({c}, ' ') as integer) end)")
+
+
+def double_sql(c: str) -> str:
+    return (f"(case when regexp_full_match(trim({c}, ' '), '-?[0-9]+([.][0-9]+)?') "
+            f"then cast(trim({c}, ' ') as double) end)")
+
+
+def date_sql(c: str) -> str:
+    return (f"(case when regexp_full_match(trim({c}, ' '), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"then cast(try_strptime(trim({c}, ' '), '%m/%d/%Y') as date) end)")
+
+
+def _int(c: str) -> str:
+    return f"{int_sql(c)} as {c}"
+
+
+def _dbl(c: str) -> str:
+    return f"{double_sql(c)} as {c}"
+
+
+def _date(c: str) -> str:
+    return f"{date_sql(c)} as {c}"
+
+
+CLEAN_OFFENSES_CTE = f"""clean_offenses as (
+  select {_blank('case_number')}, {_blank('neighborhood')}, {_blank('offense_category')},
+         {_blank('offense_type')}, {_blank('council_district')}, {_int('offense_count')},
+         {_dbl('open_data_lat')}, {_dbl('open_data_lon')}, {_date('occur_date')},
+         {_date('report_date')}, {_blank('occur_time')}, {_blank('report_month_year')},
+         _loaded_at
+  from offenses
+)"""
+
+CLEAN_OFFENSES_SQL = f"with {CLEAN_OFFENSES_CTE} select * from clean_offenses"
+
+# Needs the acs_load CTE.
+CLEAN_ACS_CTE = """clean_acs as (
+  select trim(zcta, ' ') as zcta, trim(acs_year, ' ') as acs_year, population, poverty_universe,
+         poverty_count, median_household_income,
+         case when poverty_universe > 0 and poverty_count is not null
+              then 100.0 * poverty_count / poverty_universe end as poverty_rate_pct,
+         _loaded_at
+  from acs_load where trim(zcta, ' ') <> ''
+)"""
+
+
+def with_ctes(*ctes: str) -> str:
+    """Join CTE definitions into the head of one statement."""
+    return "with " + ",\n".join(ctes) + "\n"

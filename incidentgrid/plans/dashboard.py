@@ -27,6 +27,12 @@ from incidentgrid.operators.filters import (
     filter_occurrence_month,
     filter_report_month,
 )
+from incidentgrid.plans.reference_sql import HOURLY_CHAIN as _H
+from incidentgrid.plans.reference_sql import LABEL_MONTH as _LM
+from incidentgrid.plans.reference_sql import NEIGHBORHOOD_CHAIN as _N
+from incidentgrid.plans.reference_sql import ZCTA_CHAIN as _Z
+from incidentgrid.plans.reference_sql import pearson as _r
+from incidentgrid.plans.reference_sql import rounded as _round
 from incidentgrid.operators.rollups import (
     ACTUAL,
     INFLATED,
@@ -289,3 +295,199 @@ __all__ = [
     "precip_scatter", "precip_buckets", "precip_correlation", "precip_by_category",
     "demographics", "seasonal_heatmap", "choropleth", "zcta_rate_by_year", "freshness",
 ]
+
+
+
+# ---- reference SQL (DuckDB) for the views, over the landed tables ---------------
+
+NEIGHBORHOOD_VALUES_SQL = _N + """select distinct neighborhood from neighborhood_mart
+where neighborhood is not null order by neighborhood"""
+
+CATEGORY_VALUES_SQL = _N + """select distinct offense_category from neighborhood_mart
+where offense_category is not null order by offense_category"""
+
+MONTH_RANGE_SQL = _N + f"""select strftime(min({_LM}), '%Y-%m') as min_month,
+       strftime(max({_LM}), '%Y-%m') as max_month from neighborhood_mart"""
+
+MART_SUMMARY_SQL = _N + """select count(*) as mart_rows,
+       max(report_month_year) as latest_report_month_year from neighborhood_mart"""
+
+MONTHLY_TREND_SQL = _N + f"""select strftime({_LM}, '%Y-%m') as month, report_month_year as month_label,
+       cast(sum(offense_count) as bigint) as total
+from neighborhood_mart group by 1, 2 order by 1, 2"""
+
+MONTHLY_TREND_THEFT_2023_2024_SQL = _N + f"""select strftime({_LM}, '%Y-%m') as month,
+       report_month_year as month_label, cast(sum(offense_count) as bigint) as total
+from neighborhood_mart
+where {_LM} >= date '2023-03-01' and {_LM} <= date '2024-08-31'
+  and offense_category = 'Theft Offenses'
+group by 1, 2 order by 1, 2"""
+
+BY_CATEGORY_SQL = _N + """select offense_category as category, cast(sum(offense_count) as bigint) as total
+from neighborhood_mart where offense_category is not null group by 1 order by 2 desc"""
+
+CATEGORY_BY_YEAR_SQL = _N + f"""select cast(year({_LM}) as integer) as year, offense_category as category,
+       cast(sum(offense_count) as bigint) as total
+from neighborhood_mart where offense_category is not null group by 1, 2 order by 1, 3 desc"""
+
+TOP_NEIGHBORHOODS_SQL = _N + """select neighborhood, cast(sum(offense_count) as bigint) as total
+from neighborhood_mart where neighborhood is not null
+group by 1 order by 2 desc, 1 limit 15"""
+
+TOP_NEIGHBORHOODS_ASSAULT_2025_SQL = _N + f"""select neighborhood, cast(sum(offense_count) as bigint) as total
+from neighborhood_mart
+where neighborhood is not null and {_LM} >= date '2025-01-01'
+  and offense_category = 'Assault Offenses'
+group by 1 order by 2 desc, 1 limit 15"""
+
+PERIOD_CHANGE_SQL = _N + f""", months as (
+  select strftime({_LM}, '%Y-%m') as month, {_LM} as d, sum(offense_count) as total
+  from neighborhood_mart where {_LM} is not null group by 1, 2
+)
+select m.month, cast(m.total as bigint) as total,
+       case when p.total <> 0 then 100.0 * (m.total - p.total) / p.total end as mom_pct,
+       case when y.total <> 0 then 100.0 * (m.total - y.total) / y.total end as yoy_pct
+from months m
+left join months p on p.d = cast(m.d - interval 1 month as date)
+left join months y on y.d = cast(m.d - interval 12 month as date)
+order by m.month"""
+
+BY_HOUR_SQL = _H + """select occur_hour as hour, cast(sum(offense_count) as bigint) as total
+from hourly_rollup group by 1 order by 1"""
+
+BY_HOUR_DOWNTOWN_SQL = _H + """select occur_hour as hour, cast(sum(offense_count) as bigint) as total
+from hourly_rollup where month_start >= date '2021-06-01' and neighborhood = 'Harbor Center'
+group by 1 order by 1"""
+
+HOUR_CATEGORY_PROFILE_SQL = _H + """select occur_hour as hour, offense_category as category,
+       cast(sum(offense_count) as bigint) as total
+from hourly_rollup group by 1, 2 order by 1, 2"""
+
+FRESHNESS_SQL = f"""select max(_loaded_at) as last_refreshed, max({_LM}) as data_through,
+       count(*) as total_rows from offenses"""
+
+_FLOOR = "month_start >= date '2022-01-01'"
+
+PRIMARY_NEIGHBORHOOD_SQL = _Z + f"""select zcta, neighborhood, total from (
+  select zcta, neighborhood, cast(sum(offense_count) as bigint) as total
+  from zcta_mart where {_FLOOR} and neighborhood is not null group by 1, 2)
+qualify row_number() over (partition by zcta order by total desc, neighborhood) = 1"""
+
+_SERIES = f"""select month_start, cast(sum(offense_count) as bigint) as total,
+       avg(month_avg_high_temp_c) as avg_high_c,
+       sum(month_total_precip_mm) / count(distinct zcta) as precip_mm
+from zcta_mart where {_FLOOR} {{extra}} group by month_start"""
+
+MONTHLY_SERIES_SQL = _Z + _SERIES.format(extra="")
+
+WEATHER_SERIES_SQL = _Z + f""", s as ({_SERIES.format(extra="")})
+select strftime(month_start, '%Y-%m-%d') as month, total, {_round('avg_high_c', 1)} as avg_high_c,
+       {_round('precip_mm', 1)} as avg_precip_mm from s order by 1"""
+
+WEATHER_SERIES_ACTUAL_SQL = _Z + f""", s as (
+  select month_start, cast(sum(offense_count) as bigint) as total,
+         avg(month_avg_high_temp_c) as avg_high_c, max(month_total_precip_mm) as precip_mm
+  from zcta_mart where {_FLOOR} group by 1)
+select strftime(month_start, '%Y-%m-%d') as month, total, {_round('avg_high_c', 1)} as avg_high_c,
+       {_round('precip_mm', 1)} as avg_precip_mm from s order by 1"""
+
+SEASONALITY_SQL = _Z + f""", s as ({_SERIES.format(extra="")})
+select cast(month(month_start) as integer) as month_num,
+       strftime(min(month_start), '%b') as month_name,
+       cast({_round('avg(total)', 0)} as bigint) as avg_offenses,
+       {_round('avg(avg_high_c)', 1)} as avg_high_c, {_round('avg(precip_mm)', 1)} as avg_precip_mm
+from s group by 1 order by 1"""
+
+WEATHER_SCATTER_SQL = _Z + f""", s as ({_SERIES.format(extra="and month_avg_high_temp_c is not null")})
+select strftime(month_start, '%Y-%m-%d') as month, total, {_round('avg_high_c', 1)} as avg_high_c,
+       {_round('precip_mm', 1)} as avg_precip_mm from s order by 1"""
+
+WEATHER_CORRELATION_SQL = _Z + f""", s as ({_SERIES.format(extra="and month_avg_high_temp_c is not null")})
+select {_round(_r('cast(total as double)', 'avg_high_c'), 3)} as r_temp,
+       {_round(_r('cast(total as double)', 'precip_mm'), 3)} as r_precip from s"""
+
+WEATHER_CORRELATION_SINCE_2023_SQL = _Z + f""", s as ({_SERIES.format(
+    extra="and month_avg_high_temp_c is not null and month_start >= date '2023-01-01'")})
+select {_round(_r('cast(total as double)', 'avg_high_c'), 3)} as r_temp,
+       {_round(_r('cast(total as double)', 'precip_mm'), 3)} as r_precip from s"""
+
+_PRECIP_MONTHS = _SERIES.format(extra="and month_total_precip_mm is not null")
+
+PRECIP_SCATTER_SQL = _Z + f""", s as ({_PRECIP_MONTHS})
+select strftime(month_start, '%Y-%m-%d') as month, total, {_round('precip_mm', 1)} as precip_mm
+from s order by 1"""
+
+_BAND = """case when precip_mm < 50 then 'Dry (0-50mm)' when precip_mm < 100 then 'Light (50-100mm)'
+     when precip_mm < 200 then 'Moderate (100-200mm)' else 'Heavy (200+mm)' end"""
+
+PRECIP_BUCKETS_SQL = _Z + f""", s as ({_PRECIP_MONTHS})
+select {_BAND} as bucket, count(*) as month_count,
+       cast({_round('avg(total)', 0)} as bigint) as avg_offenses
+from s group by 1 order by min(precip_mm)"""
+
+PRECIP_BUCKETS_ACTUAL_SQL = _Z + f""", s as (
+  select month_start, sum(offense_count) as total, max(month_total_precip_mm) as precip_mm
+  from zcta_mart where {_FLOOR} and month_total_precip_mm is not null group by 1)
+select {_BAND} as bucket, count(*) as month_count,
+       cast({_round('avg(total)', 0)} as bigint) as avg_offenses
+from s group by 1 order by min(precip_mm)"""
+
+PRECIP_CORRELATION_SQL = _Z + f""", s as ({_PRECIP_MONTHS})
+select {_round(_r('cast(total as double)', 'precip_mm'), 3)} as r_precip from s"""
+
+PRECIP_BY_CATEGORY_SQL = _Z + f""", s as (
+  select month_start, offense_category, sum(offense_count) as total,
+         sum(month_total_precip_mm) / count(distinct zcta) as precip_mm
+  from zcta_mart
+  where {_FLOOR} and month_total_precip_mm is not null and offense_category is not null
+  group by 1, 2)
+select offense_category as category, {_round(_r('cast(total as double)', 'precip_mm'), 3)} as r_precip,
+       count(*) as months, cast({_round('avg(total)', 0)} as bigint) as avg_offenses
+from s group by 1 having count(*) >= 6
+order by {_r('cast(total as double)', 'precip_mm')} desc nulls last"""
+
+_PRIMARY = f"""primary_nbhd as (
+  select zcta, neighborhood from (
+    select zcta, neighborhood, sum(offense_count) as total
+    from zcta_mart m where {_FLOOR} and neighborhood is not null {{extra}} group by 1, 2)
+  qualify row_number() over (partition by zcta order by total desc, neighborhood) = 1
+)"""
+
+_DEMOGRAPHICS = f""", {_PRIMARY}
+select m.zcta, cast(sum(offense_count) as bigint) as total_offenses, max(population) as population,
+       {_round('max(poverty_rate_pct)', 1)} as poverty_rate_pct,
+       max(median_household_income) as median_income, any_value(p.neighborhood) as primary_neighborhood
+from zcta_mart m left join primary_nbhd p on p.zcta = m.zcta
+where {_FLOOR} and population > 0 {{extra}}
+group by m.zcta order by 2 desc"""
+
+DEMOGRAPHICS_SQL = _Z + _DEMOGRAPHICS.format(extra="")
+
+DEMOGRAPHICS_DOWNTOWN_SQL = _Z + _DEMOGRAPHICS.format(extra="and m.neighborhood = 'Harbor Center'")
+
+SEASONAL_HEATMAP_SQL = _Z + f""", t as (
+  select year(month_start) as y, month(month_start) as m, offense_category, sum(offense_count) as total
+  from zcta_mart where {_FLOOR} and offense_category is not null group by 1, 2, 3)
+select cast(m as integer) as month_num, offense_category as category,
+       {_round('avg(total)', 1)} as avg_total
+from t group by 1, 2 order by 1, 2"""
+
+_CHOROPLETH = f""", {_PRIMARY},
+geo_stats as (
+  select zcta, cast(sum(offense_count) as bigint) as total,
+         cast(coalesce(max(population), 0) as bigint) as population
+  from zcta_mart m where {_FLOOR} {{extra}} group by zcta)
+select g.zcta, p.neighborhood, g.total, g.population,
+       case when g.population > 0 then {_round('g.total * 1000.0 / g.population', 1)} else 0.0 end as rate,
+       b.geom as geometry
+from geo_stats g join boundaries b on b.zcta = g.zcta left join primary_nbhd p on p.zcta = g.zcta"""
+
+CHOROPLETH_SQL = _Z + _CHOROPLETH.format(extra="")
+
+CHOROPLETH_DOWNTOWN_SQL = _Z + _CHOROPLETH.format(extra="and m.neighborhood = 'Harbor Center'")
+
+ZCTA_RATE_BY_YEAR_SQL = _Z + f"""select zcta, cast(year(month_start) as integer) as year, max(acs_year) as acs_year,
+       cast(sum(offense_count) as bigint) as total, max(population) as population,
+       case when max(population) > 0 then sum(offense_count) * 1000.0 / max(population) end
+         as rate_per_1k
+from zcta_mart where {_FLOOR} group by 1, 2"""

@@ -33,7 +33,10 @@ from incidentgrid.plans.storage import TableStore
 from incidentgrid.session import new_run_folder
 from incidentgrid.sources import payloads as payload_checks
 from incidentgrid.sources.acs import acs_vintages_with_data
-from incidentgrid.sources.offenses import RAW_COLUMNS
+from incidentgrid.operators.staging import CLEAN_OFFENSES_CTE
+from incidentgrid.plans import reference_sql as rsql
+from incidentgrid.sources.offenses import OFFENSE_COLUMNS, RAW_COLUMNS
+from incidentgrid.sources.region import REGION_ZCTAS_CTE
 
 SECOND_LOAD_TIME = dt.datetime(2027, 1, 10, 1, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -348,4 +351,103 @@ def neighborhood_zcta_crosswalk(spark, folder):
     return measures.neighborhood_zcta_crosswalk(_pipe(spark, folder).assigned)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+
+
+# ---- reference SQL (DuckDB) over the landed tables ---------------------------------
+
+_T = "timestamptz '2027-01-10 00:00:00+00'"
+_T2 = "timestamptz '2027-01-10 01:00:00+00'"
+_TEXT = ", ".join(OFFENSE_COLUMNS)
+
+REGION_ZCTAS_SQL = rsql.with_ctes(REGION_ZCTAS_CTE) + "select zcta from region"
+BOUNDARY_LOAD_SQL = rsql.DIMENSION_CHAIN + "select zcta, geom, _loaded_at from boundaries"
+INTERIOR_POINT_LOAD_SQL = rsql.DIMENSION_CHAIN + "select * from interior_points"
+ACS_LOAD_SQL = rsql.DIMENSION_CHAIN + "select * from acs_load"
+CLEAN_ACS_SQL = rsql.DIMENSION_CHAIN + "select * from clean_acs"
+WEATHER_LOAD_SQL = rsql.DIMENSION_CHAIN + "select * from weather_load"
+MONTHLY_WEATHER_SQL = rsql.DIMENSION_CHAIN + """select cast(date_trunc('month', obs_date) as date)
+       as month_start, avg(temp_max_c) as avg_temp_max_c, sum(precip_mm) as total_precip_mm
+from weather_load group by 1"""
+
+MISSING_VINTAGES_SQL = rsql.DIMENSION_CHAIN + """select lpad(cast(y as varchar), 4, '0') as acs_year
+from range(2022, 2027) t(y)
+where lpad(cast(y as varchar), 4, '0') not in (select distinct acs_year from acs_load)"""
+
+ACS_VINTAGE_SYNC_SQL = rsql.DIMENSION_CHAIN + f"""select zcta, acs_year, population, poverty_universe,
+       poverty_count, median_household_income,
+       case when acs_year = '2022' then {_T} else {_T2} end as _loaded_at
+from acs_load where acs_year in ('2022', '2023', '2024')"""
+
+PAYLOAD_REJECTIONS_SQL = """select 'acs' as kind, acs_year as payload, 'too_few_rows' as reason
+from acs_rows group by acs_year having count(distinct row_num) < 2
+union all
+select 'acs', acs_year, 'html' from acs_rows
+group by acs_year having starts_with(ltrim(arg_min(cells[1], row_num)), '<')
+union all
+select 'weather', strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%fZ'), 'no_daily'
+from weather_payloads where daily is null
+union all
+select 'boundaries', 'zcta_features', 'no_features' from zcta_features
+having count(*) filter (where geometry_type is not null and coordinates is not null) = 0
+union all
+select 'gazetteer', 'zcta_gazetteer', 'no_text' from zcta_gazetteer
+having count(*) filter (where line <> '') = 0
+union all
+select 'gazetteer', 'zcta_gazetteer', 'html' from zcta_gazetteer
+having count(*) filter (where starts_with(ltrim(line), '<')) > 0"""
+
+_CURRENT = """(select * from offenses o where o._loaded_at =
+   (select max(i._loaded_at) from offenses i where i.source_file = o.source_file))"""
+
+OFFENSE_FULL_LOAD_SQL = f"select {_TEXT}, {_T} as _loaded_at from {_CURRENT} c"
+
+OFFENSE_YEAR_RELOAD_SQL = f"""select {_TEXT}, _loaded_at from offenses
+where not coalesce(ends_with(report_month_year, '2026'), false)
+union all
+select {_TEXT}, {_T} as _loaded_at from {_CURRENT} c
+where regexp_extract(source_file, '([0-9]{{4}})', 1) = '2026'"""
+
+CLEAN_OFFENSES_SQL = rsql.with_ctes(CLEAN_OFFENSES_CTE) + "select * from clean_offenses"
+NEIGHBORHOOD_MONTHLY_MART_SQL = rsql.NEIGHBORHOOD_CHAIN + "select * from neighborhood_mart"
+HOURLY_ROLLUP_SQL = rsql.HOURLY_CHAIN + "select * from hourly_rollup"
+OFFENSE_ZCTA_ASSIGNMENT_SQL = rsql.ASSIGNMENT_CHAIN + "select * from assigned"
+ZCTA_MONTHLY_MART_SQL = rsql.ZCTA_CHAIN + "select * from zcta_mart"
+
+OFFENSE_DAILY_WEATHER_SQL = rsql.ASSIGNMENT_CHAIN + """select a.*, w.temp_max_c as daily_high_temp_c,
+       w.precip_mm as daily_precip_mm
+from assigned a left join weather_load w on w.obs_date = coalesce(a.occur_date, a.report_date)"""
+
+NEAREST_VINTAGE_SQL = rsql.ASSIGNMENT_CHAIN + """, pairs as (
+  select distinct zcta, cast(year(coalesce(occur_date, report_date)) as integer) as year
+  from assigned where zcta is not null and coalesce(occur_date, report_date) is not null)
+select p.zcta, p.year,
+       arg_min(a.acs_year, abs(cast(a.acs_year as integer) - p.year) * 100000
+                           + cast(a.acs_year as integer)) as acs_year
+from pairs p left join clean_acs a on a.zcta = p.zcta group by p.zcta, p.year"""
+
+MART_BUILD_SQL = rsql.ZCTA_CHAIN + """, nm as (
+  select report_month_year, neighborhood, offense_category, offense_type,
+         sum(coalesce(offense_count, 0)) as offense_count
+  from clean_offenses where report_month_year is not null group by 1, 2, 3, 4)
+select 'neighborhood_mart' as mart, count(*) as rows,
+       cast(coalesce(sum(offense_count), 0) as bigint) as offense_total from nm
+union all
+select 'zcta_mart', count(*), cast(coalesce(sum(offense_count), 0) as bigint) from zcta_mart"""
+
+REFERENCE_INGEST_SQL = rsql.DIMENSION_CHAIN + """select 'zcta_geometry' as table_name, count(*) as rows
+from boundaries
+union all select 'zcta_reference', count(*) from interior_points
+union all select 'acs_zcta', count(*) from acs_load
+union all select 'weather_daily', count(*) from weather_load"""
+
+# The refresh builds its marts from the freshly loaded raw table: current rows only.
+REFRESH_RUN_SQL = rsql.ZCTA_CHAIN.replace("  from offenses\n)", f"  from {_CURRENT} cur\n)", 1) + f""", raw_rows as (select * from {_CURRENT} c),
+nm as (select distinct report_month_year, neighborhood, offense_category, offense_type
+       from clean_offenses where report_month_year is not null)
+select 'offenses_raw' as table_name, count(*) as rows from raw_rows
+union all select 'zcta_geometry', count(*) from boundaries
+union all select 'zcta_reference', count(*) from interior_points
+union all select 'acs_zcta', count(*) from acs_load
+union all select 'weather_daily', count(*) from weather_load
+union all select 'neighborhood_mart', count(*) from nm
+union all select 'zcta_mart', count(*) from zcta_mart"""

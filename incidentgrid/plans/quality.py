@@ -15,6 +15,9 @@ from incidentgrid.functions.parse import (
     month_label_to_date,
 )
 from incidentgrid.functions.text import blank_to_null
+from incidentgrid.functions.parse import HOUR_OF_DAY_SQL, LABEL_MONTH_SQL
+from incidentgrid.operators.staging import date_sql, double_sql, int_sql
+from incidentgrid.plans.reference_sql import DIMENSION_CHAIN
 from incidentgrid.sources.offenses import file_year
 
 VIOLATION_COLUMNS = ["table_name", "key_value", "reason", "n"]
@@ -91,3 +94,55 @@ def reload_leftovers(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(stays, 1)).alias("leftovers"),
     )
+
+
+# ---- reference SQL (DuckDB) over the landed tables ---------------------------------
+
+RELOAD_LEFTOVERS_SQL = """select source_file, count(*) as rows,
+       count(*) filter (where report_month_year is null or not ends_with(report_month_year,
+                        regexp_extract(source_file, '([0-9]{4})', 1))) as leftovers
+from offenses group by source_file"""
+
+
+def _failure_row(name: str, parsed: str) -> str:
+    blank = f"nullif(trim({name}, ' '), '') is null"
+    return (f"select '{name}' as column_name, count(*) filter (where not ({blank}) and "
+            f"({parsed}) is null) as rejected, count(*) filter (where {blank}) as blank "
+            f"from offenses")
+
+
+_HOUR = HOUR_OF_DAY_SQL.format(c="occur_time")
+
+PARSE_FAILURES_SQL = "\nunion all\n".join([
+    _failure_row("offense_count", int_sql("offense_count")),
+    _failure_row("open_data_lat", double_sql("open_data_lat")),
+    _failure_row("open_data_lon", double_sql("open_data_lon")),
+    _failure_row("occur_date", date_sql("occur_date")),
+    _failure_row("report_date", date_sql("report_date")),
+    _failure_row("report_month_year", LABEL_MONTH_SQL.format(c="report_month_year")),
+    _failure_row("occur_time", f"case when {_HOUR} between 0 and 23 then {_HOUR} end"),
+])
+
+KEY_VIOLATIONS_SQL = DIMENSION_CHAIN + """, checks as (
+  select 'zcta_geometry' as table_name, zcta as key_value, 'duplicate_key' as reason, count(*) as n
+  from boundaries where zcta is not null group by zcta having count(*) >= 2
+  union all select 'zcta_geometry', '', 'null_zcta', count(*) from boundaries where zcta is null
+  union all select 'zcta_geometry', '', 'null_geom', count(*) from boundaries where geom is null
+  union all select 'zcta_reference', zcta, 'duplicate_key', count(*)
+  from interior_points where zcta is not null group by zcta having count(*) >= 2
+  union all select 'zcta_reference', '', 'null_zcta', count(*) from interior_points where zcta is null
+  union all select 'zcta_reference', '', 'null_intpt_lat', count(*) from interior_points
+  where intpt_lat is null
+  union all select 'zcta_reference', '', 'null_intpt_lon', count(*) from interior_points
+  where intpt_lon is null
+  union all select 'acs_zcta', zcta || '|' || acs_year, 'duplicate_key', count(*)
+  from acs_load where zcta is not null and acs_year is not null
+  group by zcta, acs_year having count(*) >= 2
+  union all select 'acs_zcta', '', 'null_zcta', count(*) from acs_load where zcta is null
+  union all select 'acs_zcta', '', 'null_acs_year', count(*) from acs_load where acs_year is null
+  union all select 'weather_daily', cast(obs_date as varchar), 'duplicate_key', count(*)
+  from weather_load where obs_date is not null group by obs_date having count(*) >= 2
+  union all select 'weather_daily', '', 'null_obs_date', count(*) from weather_load
+  where obs_date is null
+)
+select table_name, key_value, reason, n from checks where n > 0"""

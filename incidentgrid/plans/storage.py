@@ -59,8 +59,9 @@ class TableStore:
             raise KeyError(f"table {table!r} has not been published in {self.root}")
         schema = T.StructType.fromJson(json.loads(commit.schema_json))
         df = self.spark.read.schema(schema).parquet(commit.path)
-        drops = [c for c in commit.drop_columns.split(",") if c]
-        return df.drop(*drops) if drops else df
+        drops = {c for c in commit.drop_columns.split(",") if c}
+        # Partition columns come back last; restore the written order.
+        return df.select(*[f.name for f in schema.fields if f.name not in drops])
 
     def is_empty(self, table: str) -> bool:
         return not self.has(table) or self.read(table).isEmpty()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentgrid.operators.staging import CLEAN_OFFENSE_COLUMNS
+from incidentgrid.plans.jobs import NEIGHBORHOOD_MONTHLY_MART_SQL, OFFENSE_ZCTA_ASSIGNMENT_SQL
 from incidentgrid.plans.pipeline import LandedPipeline
 from incidentgrid.plans.storage import TableStore
 from incidentgrid.session import new_run_folder
@@ -62,3 +63,10 @@ def streaming_zcta_assignment(spark, folder, run_folder: str | None = None) -> D
     schema = pipe.assigned.schema
     return streams.read_batches(spark, target, schema).select(
         *[c for c in CLEAN_OFFENSE_COLUMNS if c != "occur_time"], "zcta")
+
+
+# Reference SQL (DuckDB): once everything has arrived, each stream equals its
+# batch counterpart over the landed tables.
+OFFENSE_STREAM_INGEST_SQL = "select * from offenses"
+STREAMING_NEIGHBORHOOD_MART_SQL = NEIGHBORHOOD_MONTHLY_MART_SQL
+STREAMING_ZCTA_ASSIGNMENT_SQL = OFFENSE_ZCTA_ASSIGNMENT_SQL

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentgrid.functions.parse import census_number
+from incidentgrid.functions.parse import CENSUS_NUMBER_SQL, census_number
 
 # The header name of the ZCTA column; its position varies between vintages.
 ZCTA_HEADER = "zip code tabulation area"
@@ -59,3 +59,21 @@ def flatten_acs(acs_rows: DataFrame, region: DataFrame, loaded_at: dt.datetime,
         flat.join(F.broadcast(region), "zcta", "left_semi")
         .withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp"))
     )
+
+
+# Reference SQL (DuckDB) over ``acs_rows`` and the region CTE: every vintage with data.
+ACS_LOAD_CTE = """acs_headers as (
+  select distinct acs_year, list_position(cells, 'zip code tabulation area') as zpos
+  from acs_rows where row_num = 0
+),
+acs_data as (select distinct acs_year, row_num, cells from acs_rows where row_num > 0),
+acs_load as (
+  select d.cells[h.zpos] as zcta, d.acs_year,
+         """ + CENSUS_NUMBER_SQL.format(c="d.cells[2]", t="bigint") + """ as population,
+         """ + CENSUS_NUMBER_SQL.format(c="d.cells[3]", t="bigint") + """ as poverty_universe,
+         """ + CENSUS_NUMBER_SQL.format(c="d.cells[4]", t="bigint") + """ as poverty_count,
+         """ + CENSUS_NUMBER_SQL.format(c="d.cells[5]", t="integer") + """ as median_household_income,
+         timestamptz '2027-01-10 00:00:00+00' as _loaded_at
+  from acs_data d join acs_headers h using (acs_year)
+  where h.zpos > 0 and d.cells[h.zpos] in (select zcta from region)
+)"""

@@ -29,3 +29,17 @@ def boundary_polygons(features: DataFrame, region: DataFrame,
         .select("zcta", to_multipolygon("geometry_type", "coordinates").alias("geom"),
                 F.lit(loaded_at).cast("timestamp").alias("_loaded_at"))
     )
+
+
+# Reference SQL (DuckDB) over ``zcta_features`` and the region CTE.
+BOUNDARIES_CTE = """boundaries as (
+  select trim(zcta5ce20, ' ') as zcta,
+         case when geometry_type = 'Polygon'
+                then [from_json(coordinates, '[[["DOUBLE"]]]')]
+              when geometry_type = 'MultiPolygon'
+                then from_json(coordinates, '[[[["DOUBLE"]]]]') end as geom,
+         timestamptz '2027-01-10 00:00:00+00' as _loaded_at
+  from zcta_features
+  where trim(zcta5ce20, ' ') <> '' and geometry_type is not null and coordinates is not null
+    and trim(zcta5ce20, ' ') in (select zcta from region)
+)"""

@@ -41,3 +41,18 @@ def interior_points(gazetteer_lines: DataFrame, region: DataFrame,
         points.join(F.broadcast(region), "zcta", "left_semi")
         .withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp"))
     )
+
+
+# Reference SQL (DuckDB) over ``zcta_gazetteer`` and the region CTE.
+INTERIOR_POINTS_CTE = """points_raw as (
+  select trim(split_part(line, chr(9), 1), ' ') as zcta,
+         try_cast(nullif(trim(split_part(line, chr(9), 6), ' '), '') as double) as intpt_lat,
+         try_cast(nullif(trim(split_part(line, chr(9), 7), ' '), '') as double) as intpt_lon
+  from zcta_gazetteer
+  where line <> '' and not starts_with(line, 'GEOID')
+),
+interior_points as (
+  select zcta, intpt_lat, intpt_lon, timestamptz '2027-01-10 00:00:00+00' as _loaded_at
+  from points_raw
+  where isfinite(intpt_lat) and isfinite(intpt_lon) and zcta in (select zcta from region)
+)"""

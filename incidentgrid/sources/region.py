@@ -36,3 +36,16 @@ def region_zctas(county_lines: DataFrame, states: Sequence[str] = DEFAULT_STATES
         .select("zcta")
         .distinct()
     )
+
+
+# Reference SQL (DuckDB) over the landed ``zcta_county`` view; default states.
+REGION_ZCTAS_CTE = """region as (
+  select distinct trim(split_part(line, '|', 2), ' ') as zcta
+  from zcta_county
+  where line <> '' and not starts_with(line, 'OID_ZCTA5_20')
+    and regexp_full_match(trim(split_part(line, '|', 2), ' '), '[0-9]{5}')
+    and length(trim(split_part(line, '|', 10), ' ')) >= 2
+    and left(trim(split_part(line, '|', 10), ' '), 2) in ('41', '53')
+)"""
+
+REGION_ZCTAS_SQL = f"with {REGION_ZCTAS_CTE} select zcta from region"

@@ -28,3 +28,21 @@ def daily_weather(payloads: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         F.get("daily.precipitation_sum", F.col("i")).alias("precip_mm"),
         F.lit(loaded_at).cast("timestamp").alias("_loaded_at"),
     )
+
+
+# Reference SQL (DuckDB) over ``weather_payloads``.
+WEATHER_LOAD_CTE = """newest_payload as (
+  select daily from weather_payloads
+  where daily is not null and len(daily.time) >= 1
+  order by fetched_at desc limit 1
+),
+weather_positions as (
+  select unnest(range(1, len(daily.time) + 1)) as i, daily from newest_payload
+),
+weather_load as (
+  select cast(daily.time[i] as date) as obs_date,
+         daily.temperature_2m_max[i] as temp_max_c,
+         daily.precipitation_sum[i] as precip_mm,
+         timestamptz '2027-01-10 00:00:00+00' as _loaded_at
+  from weather_positions
+)"""
