@@ -31,8 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Grid for the candidate index and latitude bands for the edge index, in degrees.
-DEFAULT_CELL_DEG = 1.0 / 64
-DEFAULT_BAND_DEG = 1.0 / 1024
+DEFAULT_CELL_DEG = 1.0 / 256
+DEFAULT_BAND_DEG = 1.0 / 4096
 
 _SCALE = float(2 ** 47)
 # Bound on the rounding error of a double orientation determinant, relative to

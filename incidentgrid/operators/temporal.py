@@ -36,15 +36,42 @@ def nearest_vintage(pairs: DataFrame, acs: DataFrame) -> DataFrame:
         F.min_by("acs_year", F.struct(gap.alias("gap"), F.col("vintage"))).alias("acs_year"))
 
 
+def vintage_lookup(acs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nearest vintage for every (zcta, year) inside each ZCTA's vintage span,
+    with the six census columns, plus each ZCTA's first and last vintage.
+
+    Any year before a ZCTA's first vintage is nearest to that first vintage and
+    any year after its last to the last, so clamping an event year into the span
+    and looking it up gives the nearest vintage for every year. Both tables come
+    from the census table alone (ZCTAs x years of the span): their size does not
+    grow with offense volume.
+    """
+    measures = (acs.select("zcta", *ACS_COLUMNS)
+                .withColumn("vintage", F.col("acs_year").try_cast("int"))
+                .where(F.col("vintage").isNotNull())
+                .dropDuplicates(["zcta", "acs_year"]))
+    spans = measures.groupBy("zcta").agg(F.min("vintage").alias("first_vintage"),
+                                         F.max("vintage").alias("last_vintage"))
+    years = spans.select("zcta", F.explode(F.sequence("first_vintage", "last_vintage")).alias("year"))
+    picks = nearest_vintage(years, measures)
+    lookup = picks.join(measures.drop("vintage"), ["zcta", "acs_year"]).select(
+        "zcta", "year", *ACS_COLUMNS)
+    return lookup, spans
+
+
 def attach_nearest_vintage(facts: DataFrame, acs: DataFrame, year_col: str = "year") -> DataFrame:
     """Left-join the six census columns of the nearest vintage onto ``facts``,
-    which must carry ``zcta`` and ``year_col``. Row count is preserved."""
-    pairs = (facts.select("zcta", F.col(year_col).alias("year"))
-             .where(F.col("zcta").isNotNull() & F.col("year").isNotNull()).distinct())
-    picks = nearest_vintage(pairs, acs).where(F.col("acs_year").isNotNull())
-    measures = acs.select("zcta", *ACS_COLUMNS).dropDuplicates(["zcta", "acs_year"])
-    chosen = picks.join(measures, ["zcta", "acs_year"]).withColumnRenamed("year", year_col)
-    return facts.join(chosen, ["zcta", year_col], "left")
+    which must carry ``zcta`` and ``year_col``. Row count is preserved.
+
+    The lookup tables are bounded by ZCTAs x census years, so they are
+    broadcast and the facts are not shuffled for this join.
+    """
+    lookup, spans = vintage_lookup(acs)
+    clamped = F.least(F.greatest(F.col(year_col), F.col("first_vintage")), F.col("last_vintage"))
+    with_span = facts.join(F.broadcast(spans), "zcta", "left").withColumn("_lookup_year", clamped)
+    found = lookup.withColumnRenamed("year", "_lookup_year")
+    return (with_span.join(F.broadcast(found), ["zcta", "_lookup_year"], "left")
+            .drop("_lookup_year", "first_vintage", "last_vintage"))
 
 
 def daily_weather_join(assigned: DataFrame, weather_daily: DataFrame) -> DataFrame:
