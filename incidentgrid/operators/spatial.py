@@ -9,8 +9,9 @@ Plan, all equi-joins and aggregates (no nested-loop or Cartesian join):
 1. Explode each multipolygon into parts and each ring into edges, stored with
    the lower endpoint first so that the two ZCTAs sharing an edge evaluate it
    identically.
-2. Index the parts by grid cell of their bounding box, and the edges by the
-   latitude band(s) they span.
+2. Index the parts by grid cell of their bounding box (at a per-part level of
+   a power-of-two grid, so a huge polygon spans few cells), and the edges by
+   the latitude band(s) of their part that they span.
 3. Work on the *distinct* fact coordinates, not the fact rows: partial
    aggregation collapses repeated locations (one location can hold a large
    share of all rows) before the only shuffle of fact data.
@@ -40,14 +41,27 @@ _SCALE = float(2 ** 47)
 _ERR_REL = 1e-15
 
 
-def polygon_edges(boundaries: DataFrame) -> DataFrame:
-    """One row per ring edge: (zcta, part, x1, y1, x2, y2) with y1 <= y2.
+def polygon_parts(boundaries: DataFrame) -> DataFrame:
+    """One row per polygon part: (pid, zcta, rings).
+
+    ``pid`` is a deterministic hash of the feature and the part index, so two
+    different features that share a code stay separate polygons. Exact repeats
+    of a feature are dropped first: their doubled edges would flip the
+    crossing parity.
+    """
+    features = boundaries.select("zcta", "geom").where(F.col("geom").isNotNull()).dropDuplicates()
+    feature_id = F.xxhash64("zcta", F.to_json("geom"))
+    return features.select("zcta", feature_id.alias("fid"), F.posexplode("geom").alias("part", "rings")) \
+        .select(F.xxhash64("fid", "part").alias("pid"), "zcta", "rings")
+
+
+def polygon_edges(parts: DataFrame) -> DataFrame:
+    """One row per ring edge: (pid, zcta, x1, y1, x2, y2) with y1 <= y2.
 
     The closing edge from the last vertex back to the first is included; for a
     closed ring it has zero length and cannot change the result.
     """
-    parts = boundaries.select("zcta", F.posexplode("geom").alias("part", "rings"))
-    rings = parts.select("zcta", "part", F.explode("rings").alias("ring"))
+    rings = parts.select("pid", "zcta", F.explode("rings").alias("ring"))
     n = F.size("ring")
     pairs = F.transform(
         F.sequence(F.lit(0), n - 1),
@@ -58,50 +72,81 @@ def polygon_edges(boundaries: DataFrame) -> DataFrame:
     )
     edges = (
         rings.where(n >= 2)
-        .select("zcta", "part", F.explode(pairs).alias("e"))
+        .select("pid", "zcta", F.explode(pairs).alias("e"))
         .select(
-            "zcta", "part",
+            "pid", "zcta",
             F.get("e.a", 0).alias("ax"), F.get("e.a", 1).alias("ay"),
             F.get("e.b", 0).alias("bx"), F.get("e.b", 1).alias("by"),
         )
     )
     a_low = (F.col("ay") < F.col("by")) | ((F.col("ay") == F.col("by")) & (F.col("ax") <= F.col("bx")))
-    return edges.select(
-        "zcta", "part",
+    finite = F.lit(True)
+    for c in ("ax", "ay", "bx", "by"):
+        finite = finite & F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    return edges.where(finite).select(
+        "pid", "zcta",
         F.when(a_low, F.col("ax")).otherwise(F.col("bx")).alias("x1"),
         F.when(a_low, F.col("ay")).otherwise(F.col("by")).alias("y1"),
         F.when(a_low, F.col("bx")).otherwise(F.col("ax")).alias("x2"),
         F.when(a_low, F.col("by")).otherwise(F.col("ay")).alias("y2"),
-    ).where(F.col("x1").isNotNull() & F.col("y1").isNotNull()
-            & F.col("x2").isNotNull() & F.col("y2").isNotNull())
+    )
+
 
+def _cell(c: Column, size) -> Column:
+    size = size if isinstance(size, Column) else F.lit(size)
+    return F.floor(c / size).cast("long")
 
-def _cell(c: Column, size: float) -> Column:
-    return F.floor(c / F.lit(size)).cast("long")
 
+def _level(extent: Column, base: float, per_side: int) -> Column:
+    """Smallest level L >= 0 at which ``extent`` spans at most ``per_side`` steps
+    of size base * 2**L."""
+    ratio = extent / F.lit(base * per_side)
+    return F.when(ratio <= 1, F.lit(0)).otherwise(F.ceil(F.log2(ratio))).cast("int")
 
-def part_cells(edges: DataFrame, cell_deg: float) -> DataFrame:
-    """Bounding box of each polygon part and every grid cell it touches."""
-    boxes = edges.groupBy("zcta", "part").agg(
+
+# A part's bounding box is indexed at the level where it spans at most this many
+# cells per side, and its edges in bands of at most 1/BANDS_PER_PART of its height
+# (never finer than the base band). Index size is then linear in the number of
+# parts and edges, whatever the size of a polygon.
+CELLS_PER_SIDE = 8
+BANDS_PER_PART = 1024
+
+
+def part_boxes(edges: DataFrame, cell_deg: float, band_deg: float) -> DataFrame:
+    """Bounding box, grid level and band height of each polygon part."""
+    boxes = edges.groupBy("pid", "zcta").agg(
         F.least(F.min("x1"), F.min("x2")).alias("xmin"),
         F.greatest(F.max("x1"), F.max("x2")).alias("xmax"),
         F.min("y1").alias("ymin"),
         F.max("y2").alias("ymax"),
     )
+    extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    return (boxes
+            .withColumn("level", _level(extent, cell_deg, CELLS_PER_SIDE))
+            .withColumn("cell", F.lit(cell_deg) * F.pow(F.lit(2.0), F.col("level")))
+            .withColumn("band_size", F.lit(band_deg) * F.pow(
+                F.lit(2.0), _level(F.col("ymax") - F.col("ymin"), band_deg, BANDS_PER_PART))))
+
+
+def part_cells(boxes: DataFrame) -> DataFrame:
+    """Every grid cell, at the part's own level, that the part's box touches."""
     return (
         boxes
-        .withColumn("cx", F.explode(F.sequence(_cell(F.col("xmin"), cell_deg),
-                                               _cell(F.col("xmax"), cell_deg))))
-        .withColumn("cy", F.explode(F.sequence(_cell(F.col("ymin"), cell_deg),
-                                               _cell(F.col("ymax"), cell_deg))))
+        .withColumn("cx", F.explode(F.sequence(_cell(F.col("xmin"), F.col("cell")),
+                                               _cell(F.col("xmax"), F.col("cell")))))
+        .withColumn("cy", F.explode(F.sequence(_cell(F.col("ymin"), F.col("cell")),
+                                               _cell(F.col("ymax"), F.col("cell")))))
     )
 
 
-def banded_edges(edges: DataFrame, band_deg: float) -> DataFrame:
-    """Each edge once per latitude band its y-extent touches."""
-    return edges.withColumn(
-        "band", F.explode(F.sequence(_cell(F.col("y1"), band_deg), _cell(F.col("y2"), band_deg)))
-    ).withColumn("xmax_e", F.greatest("x1", "x2")).withColumn("xmin_e", F.least("x1", "x2"))
+def banded_edges(edges: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Each edge once per band of its part that its y-extent touches."""
+    sized = edges.join(boxes.select("pid", "band_size"), "pid")
+    return (sized.withColumn("band", F.explode(F.sequence(_cell(F.col("y1"), F.col("band_size")),
+                                                          _cell(F.col("y2"), F.col("band_size")))))
+            .withColumn("xmax_e", F.greatest("x1", "x2"))
+            .withColumn("xmin_e", F.least("x1", "x2"))
+            .drop("band_size"))
 
 
 def _scaled(c: Column) -> Column:
@@ -142,24 +187,33 @@ def point_zones(points: DataFrame, boundaries: DataFrame, lon: str = "lon", lat:
 
     Points covered by no polygon are absent.
     """
-    edges = polygon_edges(boundaries)
-    cells = part_cells(edges, cell_deg)
-    px, py = F.col(lon), F.col(lat)
-    located = points.select(px.alias("px"), py.alias("py")).withColumn(
-        "cx", _cell(F.col("px"), cell_deg)).withColumn("cy", _cell(F.col("py"), cell_deg))
+    edges = polygon_edges(polygon_parts(boundaries))
+    boxes = part_boxes(edges, cell_deg, band_deg)
+    # The grid levels in use: at most a few dozen small integers.
+    levels = sorted(r.level for r in boxes.select("level").distinct().collect())
+    cells = part_cells(boxes)
+    located = (
+        points.select(F.col(lon).alias("px"), F.col(lat).alias("py"))
+        .withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])
+                                       if levels else F.array().cast("array<int>")))
+        .withColumn("_size", F.lit(cell_deg) * F.pow(F.lit(2.0), F.col("level")))
+        .withColumn("cx", _cell(F.col("px"), F.col("_size")))
+        .withColumn("cy", _cell(F.col("py"), F.col("_size")))
+        .drop("_size")
+    )
     candidates = (
-        located.join(cells, ["cx", "cy"])
+        located.join(cells, ["level", "cx", "cy"])
         .where((F.col("px") >= F.col("xmin")) & (F.col("px") <= F.col("xmax"))
                & (F.col("py") >= F.col("ymin")) & (F.col("py") <= F.col("ymax")))
-        .select("px", "py", "zcta", "part", _cell(F.col("py"), band_deg).alias("band"))
+        .select("px", "py", "pid", "zcta", _cell(F.col("py"), F.col("band_size")).alias("band"))
     )
     pairs = (
-        candidates.join(banded_edges(edges, band_deg), ["zcta", "part", "band"])
+        candidates.join(banded_edges(edges, boxes).drop("zcta"), ["pid", "band"])
         .where((F.col("py") >= F.col("y1")) & (F.col("py") <= F.col("y2"))
                & (F.col("px") <= F.col("xmax_e")))
         .withColumn("s", orientation_sign(F.col("px"), F.col("py")))
     )
-    per_part = pairs.groupBy("px", "py", "zcta", "part").agg(
+    per_part = pairs.groupBy("px", "py", "pid", "zcta").agg(
         F.max(((F.col("s") == 0) & (F.col("px") >= F.col("xmin_e"))).cast("int")).alias("on_edge"),
         F.sum(((F.col("py") < F.col("y2")) & (F.col("s") > 0)).cast("int")).alias("crossings"),
     )
