@@ -18,7 +18,6 @@ MONTH_NAMES = [
 _DIGITS = r"^[0-9]+\z"
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
-_LABEL = r"^(?i)(" + "|".join(MONTH_NAMES) + r") [0-9]{4}\z"
 _CLOCK = r"^[0-9]{1,2}:[0-9]{2}\z"
 _HHMM = r"^[0-9]{3,4}\z"
 _WHOLE = r"^-?[0-9]+\z"
@@ -45,13 +44,16 @@ def guarded_date(c) -> Column:
 def month_label_to_date(c) -> Column:
     """'March 2023' (any case, spaces trimmed and collapsed) -> 2023-03-01, else NULL.
 
-    Abbreviations such as 'Mar 2023' do not parse.
+    Abbreviations such as 'Mar 2023' do not parse. The label must be exactly a
+    month name, one space and four digits.
     """
-    t = collapse_spaces(c)
-    name = F.lower(F.split_part(t, F.lit(" "), F.lit(1)))
+    t = trim_spaces(c)
+    norm = F.when(t.contains("  "), F.regexp_replace(t, " {2,}", " ")).otherwise(t)
+    name = F.lower(F.substring_index(norm, " ", 1))
+    year = F.substring_index(norm, " ", -1)
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), name).cast("int")
-    year = F.split_part(t, F.lit(" "), F.lit(2)).cast("int")
-    return F.when(t.rlike(_LABEL), F.make_date(year, month, F.lit(1)))
+    shaped = (month > 0) & (F.length(norm) == F.length(name) + 5) & year.rlike(r"^[0-9]{4}\z")
+    return F.when(shaped, F.make_date(year.cast("int"), month, F.lit(1)))
 
 
 def census_number(c, as_type: str = "long") -> Column:

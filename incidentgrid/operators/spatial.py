@@ -31,6 +31,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from incidentgrid.session import reliable_checkpoint
+
 # Grid for the candidate index and latitude bands for the edge index, in degrees.
 DEFAULT_CELL_DEG = 1.0 / 256
 DEFAULT_BAND_DEG = 1.0 / 4096
@@ -187,7 +189,9 @@ def point_zones(points: DataFrame, boundaries: DataFrame, lon: str = "lon", lat:
 
     Points covered by no polygon are absent.
     """
-    edges = polygon_edges(polygon_parts(boundaries))
+    # The edges feed the boxes, the grid levels and the banded index; parsing the
+    # boundary text once and reusing the result keeps that work single.
+    edges = reliable_checkpoint(polygon_edges(polygon_parts(boundaries)))
     boxes = part_boxes(edges, cell_deg, band_deg)
     # The grid levels in use: at most a few dozen small integers.
     levels = sorted(r.level for r in boxes.select("level").distinct().collect())

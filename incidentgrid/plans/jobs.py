@@ -251,7 +251,8 @@ def mart_summary(spark, folder):
 
 
 def period_change(spark, folder):
-    return measures.period_change(dashboard.monthly_trend(_pipe(spark, folder).neighborhood_mart))
+    return measures.period_change(
+        dashboard.monthly_trend(_pipe(spark, folder).neighborhood_mart_materialised))
 
 
 # ---- hourly views ---------------------------------------------------------------
@@ -315,7 +316,7 @@ def precip_by_category(spark, folder, f: DashboardFilter = NO_FILTER):
 
 
 def demographics(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.demographics(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.demographics(_pipe(spark, folder).zcta_mart_materialised, f)
 
 
 def seasonal_heatmap(spark, folder, f: DashboardFilter = NO_FILTER):
@@ -324,7 +325,7 @@ def seasonal_heatmap(spark, folder, f: DashboardFilter = NO_FILTER):
 
 def choropleth(spark, folder, f: DashboardFilter = NO_FILTER):
     pipe = _pipe(spark, folder)
-    return dashboard.choropleth(pipe.zcta_mart, pipe.clean_boundaries, f)
+    return dashboard.choropleth(pipe.zcta_mart_materialised, pipe.clean_boundaries, f)
 
 
 def choropleth_geojson(spark, folder, f: DashboardFilter = NO_FILTER):

@@ -18,6 +18,7 @@ from incidentgrid.sources import boundaries as boundary_source
 from incidentgrid.sources import gazetteer as gazetteer_source
 from incidentgrid.sources import region as region_source
 from incidentgrid.sources import weather as weather_source
+from incidentgrid.session import reliable_checkpoint
 from incidentgrid.sources.landed import read_table
 
 # Load time stamped on dimension rows when the caller gives none.
@@ -100,3 +101,13 @@ class LandedPipeline:
     @cached_property
     def zcta_mart(self) -> DataFrame:
         return marts.zcta_mart(self.assigned, self.clean_acs, self.monthly_weather)
+
+    @cached_property
+    def zcta_mart_materialised(self) -> DataFrame:
+        """The ZCTA mart computed once and read back, for answers that use it in
+        several branches (totals beside rankings)."""
+        return reliable_checkpoint(self.zcta_mart)
+
+    @cached_property
+    def neighborhood_mart_materialised(self) -> DataFrame:
+        return reliable_checkpoint(self.neighborhood_mart)

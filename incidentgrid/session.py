@@ -53,3 +53,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run's tables."""
     return f"{shared_root(spark)}/incidentgrid/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan: each
+    branch prunes different columns, so Spark could not share the work and
+    would compute it once per branch. The files live in shared storage, so a
+    lost executor does not lose them.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
