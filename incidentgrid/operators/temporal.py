@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incidentgrid.operators.broadcast import broadcast_if_small
+
 ACS_COLUMNS = ["acs_year", "population", "poverty_universe", "poverty_count",
                "poverty_rate_pct", "median_household_income"]
 
@@ -63,14 +65,15 @@ def attach_nearest_vintage(facts: DataFrame, acs: DataFrame, year_col: str = "ye
     """Left-join the six census columns of the nearest vintage onto ``facts``,
     which must carry ``zcta`` and ``year_col``. Row count is preserved.
 
-    The lookup tables are bounded by ZCTAs x census years, so they are
-    broadcast and the facts are not shuffled for this join.
+    The lookup tables are bounded by ZCTAs x census years, so within the
+    dimension bound they are broadcast and the facts are not shuffled for this
+    join; past it the join shuffles on the ZCTA.
     """
     lookup, spans = vintage_lookup(acs)
     clamped = F.least(F.greatest(F.col(year_col), F.col("first_vintage")), F.col("last_vintage"))
-    with_span = facts.join(F.broadcast(spans), "zcta", "left").withColumn("_lookup_year", clamped)
+    with_span = facts.join(broadcast_if_small(spans), "zcta", "left").withColumn("_lookup_year", clamped)
     found = lookup.withColumnRenamed("year", "_lookup_year")
-    return (with_span.join(F.broadcast(found), ["zcta", "_lookup_year"], "left")
+    return (with_span.join(broadcast_if_small(found), ["zcta", "_lookup_year"], "left")
             .drop("_lookup_year", "first_vintage", "last_vintage"))
 
 
@@ -78,7 +81,7 @@ def daily_weather_join(assigned: DataFrame, weather_daily: DataFrame) -> DataFra
     """Attach the day's high and precipitation, on occur_date else report_date.
 
     The weather side has one row per day of the history (a few thousand rows),
-    so it is broadcast and the facts are not shuffled.
+    so it is broadcast after a size check and the facts are not shuffled.
     """
     w = weather_daily.select(
         F.col("obs_date").alias("_day"),
@@ -87,17 +90,17 @@ def daily_weather_join(assigned: DataFrame, weather_daily: DataFrame) -> DataFra
     )
     day = F.coalesce(F.col("occur_date"), F.col("report_date"))
     return (
-        assigned.join(F.broadcast(w), day == F.col("_day"), "left")
+        assigned.join(broadcast_if_small(w), day == F.col("_day"), "left")
         .drop("_day")
     )
 
 
 def monthly_weather_join(facts: DataFrame, weather_monthly: DataFrame) -> DataFrame:
     """Left-join city-wide monthly weather on ``month_start`` (one row per month,
-    broadcast)."""
+    broadcast after a size check)."""
     w = weather_monthly.select(
         "month_start",
         F.col("avg_temp_max_c").alias("month_avg_high_temp_c"),
         F.col("total_precip_mm").alias("month_total_precip_mm"),
     )
-    return facts.join(F.broadcast(w), "month_start", "left")
+    return facts.join(broadcast_if_small(w), "month_start", "left")

@@ -158,6 +158,10 @@ def parse_failures(spark, folder):
     return quality.parse_failures(_pipe(spark, folder).raw_offenses)
 
 
+def parse_failures_by_file(spark, folder):
+    return quality.parse_failures_by_file(_pipe(spark, folder).raw_offenses)
+
+
 def freshness(spark, folder):
     return dashboard.freshness(_pipe(spark, folder).raw_offenses)
 

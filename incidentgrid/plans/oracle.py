@@ -31,6 +31,7 @@ def queries() -> dict[str, str]:
         "offense_year_reload": j.OFFENSE_YEAR_RELOAD_SQL,
         "reload_leftovers": q.RELOAD_LEFTOVERS_SQL,
         "parse_failures": q.PARSE_FAILURES_SQL,
+        "parse_failures_by_file": q.PARSE_FAILURES_BY_FILE_SQL,
         "freshness": d.FRESHNESS_SQL,
         "clean_offenses": j.CLEAN_OFFENSES_SQL,
         "offense_zcta_assignment": j.OFFENSE_ZCTA_ASSIGNMENT_SQL,

@@ -57,9 +57,11 @@ def dimension_key_violations(boundaries: DataFrame, points: DataFrame, acs: Data
     )
 
 
-def parse_failures(raw: DataFrame) -> DataFrame:
-    """Per checked raw column: non-blank values the cleaning rules reject, and
-    blanks. One pass over the raw table, then seven rows."""
+def _failure_counts(raw: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of ``keys`` and checked raw column: non-blank values the
+    cleaning rules reject, and blanks. The counts are partial aggregates, so
+    each task combines its rows before anything is shuffled; seven output rows
+    per group."""
     hour = hour_of_day("occur_time")
     rules = {
         "offense_count": guarded_int("offense_count"),
@@ -75,14 +77,27 @@ def parse_failures(raw: DataFrame) -> DataFrame:
         blank = blank_to_null(name).isNull()
         aggs.append(F.count(F.when(blank, 1)).alias(f"{name}__blank"))
         aggs.append(F.count(F.when(~blank & parsed.isNull(), 1)).alias(f"{name}__rejected"))
-    counted = raw.agg(*aggs)
+    counted = raw.groupBy(*keys).agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(name).alias("column_name"),
                  F.col(f"{name}__rejected").cast("long").alias("rejected"),
                  F.col(f"{name}__blank").cast("long").alias("blank"))
         for name in rules
     ])
-    return counted.select(F.inline(rows))
+    return counted.select(*keys, F.inline(rows))
+
+
+def parse_failures(raw: DataFrame) -> DataFrame:
+    """Per checked raw column: non-blank values the cleaning rules reject, and
+    blanks. One pass over the raw table, then seven rows."""
+    return _failure_counts(raw, [])
+
+
+def parse_failures_by_file(raw: DataFrame) -> DataFrame:
+    """The parse-failure report per landed file, to show which yearly export
+    carries the dirt: (source_file, column_name, rejected, blank). Summed over
+    files it equals the whole-table report."""
+    return _failure_counts(raw, ["source_file"])
 
 
 def reload_leftovers(raw: DataFrame) -> DataFrame:
@@ -104,24 +119,31 @@ RELOAD_LEFTOVERS_SQL = """select source_file, count(*) as rows,
 from offenses group by source_file"""
 
 
-def _failure_row(name: str, parsed: str) -> str:
+def _failure_row(name: str, parsed: str, by_file: bool = False) -> str:
     blank = f"nullif(trim({name}, ' '), '') is null"
-    return (f"select '{name}' as column_name, count(*) filter (where not ({blank}) and "
+    key, group = ("source_file, ", " group by source_file") if by_file else ("", "")
+    return (f"select {key}'{name}' as column_name, count(*) filter (where not ({blank}) and "
             f"({parsed}) is null) as rejected, count(*) filter (where {blank}) as blank "
-            f"from offenses")
+            f"from offenses{group}")
 
 
 _HOUR = HOUR_OF_DAY_SQL.format(c="occur_time")
 
-PARSE_FAILURES_SQL = "\nunion all\n".join([
-    _failure_row("offense_count", int_sql("offense_count")),
-    _failure_row("open_data_lat", double_sql("open_data_lat")),
-    _failure_row("open_data_lon", double_sql("open_data_lon")),
-    _failure_row("occur_date", date_sql("occur_date")),
-    _failure_row("report_date", date_sql("report_date")),
-    _failure_row("report_month_year", LABEL_MONTH_SQL.format(c="report_month_year")),
-    _failure_row("occur_time", f"case when {_HOUR} between 0 and 23 then {_HOUR} end"),
-])
+_FAILURE_RULES_SQL = [
+    ("offense_count", int_sql("offense_count")),
+    ("open_data_lat", double_sql("open_data_lat")),
+    ("open_data_lon", double_sql("open_data_lon")),
+    ("occur_date", date_sql("occur_date")),
+    ("report_date", date_sql("report_date")),
+    ("report_month_year", LABEL_MONTH_SQL.format(c="report_month_year")),
+    ("occur_time", f"case when {_HOUR} between 0 and 23 then {_HOUR} end"),
+]
+
+PARSE_FAILURES_SQL = "\nunion all\n".join(
+    _failure_row(name, parsed) for name, parsed in _FAILURE_RULES_SQL)
+
+PARSE_FAILURES_BY_FILE_SQL = "\nunion all\n".join(
+    _failure_row(name, parsed, by_file=True) for name, parsed in _FAILURE_RULES_SQL)
 
 KEY_VIOLATIONS_SQL = DIMENSION_CHAIN + """, checks as (
   select 'zcta_geometry' as table_name, zcta as key_value, 'duplicate_key' as reason, count(*) as n

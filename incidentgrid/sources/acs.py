@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentgrid.functions.parse import CENSUS_NUMBER_SQL, census_number
+from incidentgrid.operators.broadcast import broadcast_if_small
 
 # The header name of the ZCTA column; its position varies between vintages.
 ZCTA_HEADER = "zip code tabulation area"
@@ -47,7 +48,7 @@ def flatten_acs(acs_rows: DataFrame, region: DataFrame, loaded_at: dt.datetime,
     # Copies of a response row (same vintage and position) are the same row.
     data = rows.where(F.col("row_num") > 0).dropDuplicates(["acs_year", "row_num"])
     # One header row per vintage: a bounded handful of rows.
-    joined = data.join(F.broadcast(headers), "acs_year")
+    joined = data.join(broadcast_if_small(headers), "acs_year")
     measures = [census_number(F.get("cells", pos), typ).alias(name)
                 for name, (pos, typ) in MEASURE_CELLS.items()]
     flat = joined.select(
@@ -56,7 +57,7 @@ def flatten_acs(acs_rows: DataFrame, region: DataFrame, loaded_at: dt.datetime,
         *measures,
     )
     return (
-        flat.join(F.broadcast(region), "zcta", "left_semi")
+        flat.join(broadcast_if_small(region), "zcta", "left_semi")
         .withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp"))
     )
 

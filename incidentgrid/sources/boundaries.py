@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from incidentgrid.functions.geo import to_multipolygon
 from incidentgrid.functions.text import trim_spaces
+from incidentgrid.operators.broadcast import broadcast_if_small
 
 
 def boundary_polygons(features: DataFrame, region: DataFrame,
@@ -25,7 +26,7 @@ def boundary_polygons(features: DataFrame, region: DataFrame,
                & F.col("coordinates").isNotNull())
     )
     return (
-        keyed.join(F.broadcast(region), "zcta", "left_semi")
+        keyed.join(broadcast_if_small(region), "zcta", "left_semi")
         .select("zcta", to_multipolygon("geometry_type", "coordinates").alias("geom"),
                 F.lit(loaded_at).cast("timestamp").alias("_loaded_at"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentgrid.functions.text import trim_spaces
+from incidentgrid.operators.broadcast import broadcast_if_small
 
 HEADER_PREFIX = "GEOID"
 
@@ -38,7 +39,7 @@ def interior_points(gazetteer_lines: DataFrame, region: DataFrame,
     )
     # The region is one row per ZCTA of two states: a few thousand at most.
     return (
-        points.join(F.broadcast(region), "zcta", "left_semi")
+        points.join(broadcast_if_small(region), "zcta", "left_semi")
         .withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp"))
     )
 

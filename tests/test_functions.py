@@ -23,6 +23,7 @@ from incidentgrid.functions import (
     safe_ratio,
     to_multipolygon,
 )
+from incidentgrid.plans import jobs
 
 
 def one_column(spark, values, expr, typ="string"):
@@ -144,3 +145,15 @@ def test_to_multipolygon(spark):
     assert got[0] == [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]]
     assert len(got[1]) == 2
     assert got[2] is None and got[3] is None
+
+
+def test_parse_failures_by_file_sums_to_whole_table(spark, landed_small):
+    whole = {r.column_name: (r.rejected, r.blank)
+             for r in jobs.parse_failures(spark, landed_small).collect()}
+    per_file = jobs.parse_failures_by_file(spark, landed_small)
+    summed = {r.column_name: (r.rejected, r.blank)
+              for r in per_file.groupBy("column_name").agg(
+                  F.sum("rejected").alias("rejected"), F.sum("blank").alias("blank")).collect()}
+    assert summed == whole
+    files = per_file.select("source_file").distinct().count()
+    assert per_file.count() == 7 * files
