@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentgrid.operators.broadcast import broadcast_if_small
+from incidentgrid.operators.broadcast import DIMENSION_MAX_ROWS, broadcast_if_small, has_at_most
 
 ACS_COLUMNS = ["acs_year", "population", "poverty_universe", "poverty_count",
                "poverty_rate_pct", "median_household_income"]
@@ -70,10 +70,14 @@ def attach_nearest_vintage(facts: DataFrame, acs: DataFrame, year_col: str = "ye
     join; past it the join shuffles on the ZCTA.
     """
     lookup, spans = vintage_lookup(acs)
-    clamped = F.least(F.greatest(F.col(year_col), F.col("first_vintage")), F.col("last_vintage"))
-    with_span = facts.join(broadcast_if_small(spans), "zcta", "left").withColumn("_lookup_year", clamped)
     found = lookup.withColumnRenamed("year", "_lookup_year")
-    return (with_span.join(broadcast_if_small(found), ["zcta", "_lookup_year"], "left")
+    # spans has one row per ZCTA of the lookup, never more rows than it: one
+    # check bounds both sides.
+    if has_at_most(found, DIMENSION_MAX_ROWS):
+        spans, found = F.broadcast(spans), F.broadcast(found)
+    clamped = F.least(F.greatest(F.col(year_col), F.col("first_vintage")), F.col("last_vintage"))
+    with_span = facts.join(spans, "zcta", "left").withColumn("_lookup_year", clamped)
+    return (with_span.join(found, ["zcta", "_lookup_year"], "left")
             .drop("_lookup_year", "first_vintage", "last_vintage"))
 
 
