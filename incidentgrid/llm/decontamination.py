@@ -41,6 +41,13 @@ def phrases_of(items: DataFrame, phrase_words: int = PHRASE_WORDS) -> DataFrame:
             .select(F.slice("words", F.col("at"), F.lit(phrase_words)).alias("phrase"), "item_id").distinct())
 
 
+def number_phrases(phrases: DataFrame) -> DataFrame:
+    """The stored table ``phrase_id, phrase, length`` of distinct phrases."""
+    distinct = phrases.select("phrase").distinct()
+    return saved(distinct.select(F.monotonically_increasing_id().alias("phrase_id"), "phrase",
+                                 F.size("phrase").alias("length")), "numbered-phrases")
+
+
 def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``term, doc_id, position`` wherever a word of ``terms`` stands in ``docs``."""
     words = (docs.where("doc_id is not null")
@@ -50,12 +57,12 @@ def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def build_index(docs: DataFrame, phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored postings, and per phrase the words to look up: ``phrase, term, place, rank``
-    (rank 0 is the rarest in ``docs``)."""
-    places = phrases.select("phrase").distinct().select("phrase", F.posexplode("phrase").alias("place", "term"))
+    """The stored postings for numbered ``phrases``, and what to look up for each: ``phrase_id,
+    length, term, place, rank`` (rank 0 is the rarest word in ``docs``)."""
+    places = phrases.select("phrase_id", "length", F.posexplode("phrase").alias("place", "term"))
     terms = saved(places.select("term").distinct(), "phrase-terms")
     counts = saved(_postings(docs, terms).groupBy("term").count(), "term-counts")
-    rarest_first = Window.partitionBy("phrase").orderBy(F.coalesce("count", F.lit(0)), "term", "place")
+    rarest_first = Window.partitionBy("phrase_id").orderBy(F.coalesce("count", F.lit(0)), "term", "place")
     lookups = saved(places.join(counts, "term", "left")
                     .withColumn("rank", F.row_number().over(rarest_first) - 1)
                     .where(F.col("rank") < LISTS_PER_PHRASE).drop("count"), "phrase-lookups")
@@ -66,34 +73,36 @@ def build_index(docs: DataFrame, phrases: DataFrame) -> tuple[DataFrame, DataFra
 def _starts(index: DataFrame, lookups: DataFrame) -> DataFrame:
     """Where each phrase would start for each posting of its looked-up words."""
     return (index.join(checked_broadcast(lookups, MAX_BROADCAST_ROWS), "term")
-            .select("doc_id", "phrase", "rank", (F.col("position") - F.col("place")).alias("start")))
+            .select("doc_id", "phrase_id", "length", "rank", (F.col("position") - F.col("place")).alias("start")))
+
+
+def _lists(length: str = "length") -> Column:
+    return F.least(F.col(length), F.lit(LISTS_PER_PHRASE))
 
 
-def phrase_matches(docs: DataFrame, index: DataFrame, lookups: DataFrame) -> DataFrame:
-    """``doc_id, start, phrase`` of every exact occurrence of a phrase in ``docs``."""
-    wanted = F.least(F.size("phrase"), F.lit(LISTS_PER_PHRASE))
-    found = saved(_starts(index, lookups).where("start >= 0").groupBy("doc_id", "phrase", "start")
-                  .agg(F.count_distinct("rank").alias("lists")).where(F.col("lists") == wanted)
-                  .drop("lists"), "phrase-candidates")
+def phrase_matches(docs: DataFrame, phrases: DataFrame, index: DataFrame, lookups: DataFrame) -> DataFrame:
+    """``doc_id, phrase_id, start, length`` of every exact occurrence of a phrase in ``docs``."""
+    found = saved(_starts(index, lookups).where("start >= 0").groupBy("doc_id", "phrase_id", "start", "length")
+                  .agg(F.bit_or(F.expr("shiftleft(1, rank)")).alias("lists"))
+                  .where(F.bit_count("lists") == _lists()).drop("lists"), "phrase-candidates")
     ids = checked_broadcast(found.select("doc_id").distinct(), MAX_BROADCAST_ROWS)
     texts = docs.join(ids, "doc_id", "left_semi").select("doc_id", words_of(F.col("text")).alias("words"))
-    there = F.slice("words", F.col("start") + 1, F.size("phrase"))
-    return (texts.join(found, "doc_id")
-            .select("doc_id", "start", "phrase", F.array_join(there, " ").alias("there"))
+    there = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
+    return (texts.join(found, "doc_id").select("doc_id", "phrase_id", "start", "length", there.alias("there"))
+            .join(checked_broadcast(phrases.drop("length"), MAX_BROADCAST_ROWS), "phrase_id")
             .where(F.translate("there", _UPPER, _LOWER) == F.array_join("phrase", " "))
-            .select("doc_id", "start", "phrase").distinct())
+            .select("doc_id", "phrase_id", "start", "length").distinct())
 
 
 def proximity_matches(index: DataFrame, lookups: DataFrame, slop: int) -> DataFrame:
-    """``doc_id, start, phrase`` where the rarest words of a phrase stand as in the phrase,
+    """``doc_id, phrase_id, start`` where the rarest words of a phrase stand as in the phrase,
     but for up to ``slop`` words more or less between them. ``start`` follows the rarest."""
     starts = _starts(index, lookups)
-    others = starts.where("rank > 0").withColumnRenamed("start", "other")
-    near = (starts.where("rank = 0").drop("rank").join(others, ["doc_id", "phrase"], "left")
-            .where((F.size("phrase") == 1) | (F.abs(F.col("other") - F.col("start")) <= slop)))
-    wanted = F.least(F.size("phrase"), F.lit(LISTS_PER_PHRASE)) - 1
-    return (near.groupBy("doc_id", "phrase", "start").agg(F.count_distinct("rank").alias("lists"))
-            .where(F.col("lists") == wanted).select("doc_id", "start", "phrase"))
+    others = starts.where("rank > 0").select("doc_id", "phrase_id", "rank", F.col("start").alias("other"))
+    near = (starts.where("rank = 0").drop("rank").join(others, ["doc_id", "phrase_id"], "left")
+            .where((F.col("length") == 1) | (F.abs(F.col("other") - F.col("start")) <= slop)))
+    return (near.groupBy("doc_id", "phrase_id", "start", "length").agg(F.count_distinct("rank").alias("lists"))
+            .where(F.col("lists") == _lists() - 1).select("doc_id", "phrase_id", "start"))
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -107,16 +116,18 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     phrases = saved(phrases_of(items), "phrases")
-    index, lookups = build_index(docs, phrases)
-    hits = saved(phrase_matches(docs, index, lookups), "phrase-hits")
-    span = F.struct("start", (F.col("start") + F.size("phrase")).alias("end"))
+    numbered = number_phrases(phrases)
+    index, lookups = build_index(docs, numbered)
+    hits = saved(phrase_matches(docs, numbered, index, lookups), "phrase-hits")
+    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     nothing = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
     covered = F.aggregate("spans", nothing, lambda a, s: F.struct(
         F.greatest(a["end"], s["end"]).alias("end"),
         (a["n"] + F.greatest(s["end"] - F.greatest(a["end"], s["start"]), F.lit(0))).alias("n")))
     per_doc = (hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("spans"))
                .select("doc_id", covered["n"].cast("long").alias("n_hit")))
-    listed = (hits.select("doc_id", "phrase").distinct().join(phrases, "phrase").groupBy("doc_id")
+    items_of = phrases.join(numbered, "phrase").select("phrase_id", "item_id")
+    listed = (hits.select("doc_id", "phrase_id").distinct().join(items_of, "phrase_id").groupBy("doc_id")
               .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
     return (docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
             .join(per_doc.join(listed, "doc_id"), "doc_id", "left")

@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,9 +20,24 @@ from tokenizers import Tokenizer
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Before a lone space or line feed between visible characters; before a comma or
 # full stop that ends a word.
-_CUT = re.compile(f"(?<=[!-~{_LETTERS}])(?=[ \n][!-~{_LETTERS}])|(?<=[{_LETTERS}])(?=[,.])")
+_CUT = re.compile(f"(?<=[!-~{_LETTERS}])(?=[ \\n][!-~{_LETTERS}])|(?<=[{_LETTERS}])(?=[,.])")
+_STOP_AFTER_MARK = re.compile(r"[\W_][,.]")
+_PLAIN = re.compile(f" [{_LETTERS}]+")
 MAX_REMEMBERED = 600_000  # pieces; about 100 MB
 _LONGEST = 40  # characters of a piece that is remembered
+_AT_ONCE = 64  # plain words that are encoded as one text
+
+
+def cut(text: str | None) -> list[str]:
+    """``text`` in pieces with ids of their own."""
+    if not text:
+        return []
+    # Only lone spaces and line feeds, and stops only after letters or digits: cut at all.
+    if (len(text.split()) == text.count(" ") + text.count("\n") + 1
+            and "\0" not in text and not _STOP_AFTER_MARK.search(text)):
+        return (text.replace(" ", "\0 ").replace("\n", "\0\n").replace(",", "\0,").replace(".", "\0.")
+                .split("\0"))
+    return _CUT.split(text)
 
 
 class RememberingEncoder:
@@ -32,16 +48,33 @@ class RememberingEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self._known: dict[str, bytes] = {}
 
+    def _learn(self, pieces: list[str]) -> None:
+        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        self._known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(pieces, encoded))
+
+    def _learn_plain(self, words: list[str]) -> None:
+        """Learn words that each start with a space, many in one text."""
+        groups = [words[i:i + _AT_ONCE] for i in range(0, len(words), _AT_ONCE)]
+        encoded = self._tokenizer.encode_batch(["".join(g) for g in groups], add_special_tokens=False)
+        for group, e in zip(groups, encoded):
+            ids, word = np.array(e.ids, "<u4").tobytes(), np.array(e.word_ids)
+            ends = (4 * (np.flatnonzero(np.diff(word)) + 1)).tolist() + [len(ids)]
+            if len(ends) == len(group):
+                self._known.update(zip(group, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+            else:
+                self._learn(group)
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; NULL and empty texts have none."""
-        cut = [_CUT.split(text) if text else [] for text in texts]
+        pieces = [cut(text) for text in texts]
+        if len(self._known) > MAX_REMEMBERED:  # the words met first are the frequent ones
+            self._known = dict(islice(self._known.items(), MAX_REMEMBERED // 2))
         known = self._known
-        if len(known) > MAX_REMEMBERED:
-            known.clear()
-        new = list(set().union(*cut).difference(known))
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, encoded))
-        found = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        new = set(filterfalse(known.__contains__, chain.from_iterable(pieces)))
+        plain = [piece for piece in new if _PLAIN.fullmatch(piece)]
+        self._learn_plain(plain)
+        self._learn(list(new.difference(plain)))
+        found = [b"".join(map(known.__getitem__, own)) for own in pieces]
         for piece in new:
             if len(piece) > _LONGEST:
                 del known[piece]
