@@ -244,7 +244,13 @@ def point_in_polygon_join(offenses: DataFrame, boundaries: DataFrame,
     zones = point_zones(points, boundaries, lon=lon, lat=lat,
                         cell_deg=cell_deg, band_deg=band_deg)
     keep = [c for c in offenses.columns if c != "occur_time"]
-    return offenses.select(*keep).join(zones, [lon, lat], "left").select(*keep, "zcta")
+    # Rows without coordinates match nothing; a number of their own spreads them over
+    # the join's partitions instead of gathering them under one NULL key.
+    located = F.col(lon).isNotNull() & F.col(lat).isNotNull()
+    spread = F.when(located, 0).otherwise(F.pmod(F.xxhash64(*keep), F.lit(4096)) + 1).cast("int")
+    return (offenses.select(*keep, spread.alias("_spread"))
+            .join(zones.withColumn("_spread", F.lit(0)), [lon, lat, "_spread"], "left")
+            .select(*keep, "zcta"))
 
 
 # Reference SQL (DuckDB): a brute-force version of the same assignment over the

@@ -257,7 +257,9 @@ def choropleth(mart: DataFrame, boundaries: DataFrame, f: DashboardFilter = NO_F
         F.sum("offense_count").cast("long").alias("total"),
         F.coalesce(F.max("population"), F.lit(0)).cast("long").alias("population"),
     )
-    shaped = stats.join(boundaries.select("zcta", F.col("geom").alias("geometry")), "zcta")
+    # One shape per ZCTA, also where the landed features repeat a code.
+    shapes = boundaries.groupBy("zcta").agg(F.min("geom").alias("geometry"))
+    shaped = stats.join(shapes, "zcta")
     named = attach_primary_neighborhood(shaped, primary_neighborhood(rows))
     rate = F.when(F.col("population") > 0,
                   round_decimal(safe_ratio("total", "population", 1000.0), 1)).otherwise(F.lit(0.0))

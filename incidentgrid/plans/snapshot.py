@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from incidentgrid.functions.numeric import precip_band_order
 from incidentgrid.operators.filters import NO_FILTER, DashboardFilter
 from incidentgrid.plans import dashboard, measures
 from incidentgrid.plans.pipeline import LandedPipeline
@@ -56,9 +57,10 @@ def answer_routes(nmart: DataFrame, zmart: DataFrame, hourly: DataFrame, boundar
         ("correlation.r", dashboard.weather_correlation(zmart, f), None),
         ("geo", measures.feature_collection(geo), None),
         ("precip.points", dashboard.precip_scatter(zmart, f), ["month"]),
-        ("precip.buckets", dashboard.precip_buckets(zmart, f), None),
+        ("precip.buckets", dashboard.precip_buckets(zmart, f), [precip_band_order("bucket")]),
         ("precip.r", dashboard.precip_correlation(zmart, f), None),
-        ("precip_by_category", dashboard.precip_by_category(zmart, f), None),
+        ("precip_by_category", dashboard.precip_by_category(zmart, f),
+         [F.desc_nulls_last("r_precip"), "category"]),
         ("by_hour", dashboard.by_hour(hourly, f), ["hour"]),
         ("meta", dashboard.freshness(raw), None),
         ("summary", dashboard.mart_summary(nmart), None),

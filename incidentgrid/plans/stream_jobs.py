@@ -2,7 +2,8 @@
 
 The offense table's files are the arriving stream; results go to a fresh
 folder under the shared ``spark.checkpoint.dir`` together with the stream
-checkpoints, and the finished table is returned.
+checkpoints, and the finished table is returned. A micro-batch takes all files that
+have arrived, unless ``max_files_per_batch`` limits it.
 """
 
 from __future__ import annotations
@@ -32,32 +33,35 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def offense_stream_ingest(spark, folder, run_folder: str | None = None) -> DataFrame:
+def offense_stream_ingest(spark, folder, run_folder: str | None = None,
+                          max_files_per_batch: int | None = None) -> DataFrame:
     """Append arriving offense rows to the raw table exactly once."""
     root = run_folder or new_run_folder(spark, "offense-stream")
     source, glob = offense_source(spark, folder)
-    stream = streams.read_offense_stream(spark, source, glob, max_files_per_trigger=1)
+    stream = streams.read_offense_stream(spark, source, glob, max_files_per_batch)
     _await(streams.ingest_offense_stream(stream, f"{root}/raw", f"{root}/_checkpoint_raw"))
     return spark.read.schema(streams.OFFENSE_STREAM_SCHEMA).parquet(f"{root}/raw")
 
 
-def streaming_neighborhood_mart(spark, folder, run_folder: str | None = None) -> DataFrame:
+def streaming_neighborhood_mart(spark, folder, run_folder: str | None = None,
+                                max_files_per_batch: int | None = None) -> DataFrame:
     """Neighborhood mart kept current from the offense stream."""
     root = run_folder or new_run_folder(spark, "mart-stream")
     source, glob = offense_source(spark, folder)
-    stream = streams.read_offense_stream(spark, source, glob, max_files_per_trigger=1)
+    stream = streams.read_offense_stream(spark, source, glob, max_files_per_batch)
     _await(streams.neighborhood_mart_stream(stream, f"{root}/mart", f"{root}/_checkpoint_mart"))
     return streams.read_latest_mart(spark, f"{root}/mart")
 
 
-def streaming_zcta_assignment(spark, folder, run_folder: str | None = None) -> DataFrame:
+def streaming_zcta_assignment(spark, folder, run_folder: str | None = None,
+                              max_files_per_batch: int | None = None) -> DataFrame:
     """Offense rows placed in ZCTAs as they arrive, against fixed boundaries."""
     root = run_folder or new_run_folder(spark, "zcta-stream")
     pipe = LandedPipeline(spark, folder)
     store = TableStore(spark, f"{root}/store")
     boundaries = store.write(pipe.clean_boundaries, "zcta_geometry")
     source, glob = offense_source(spark, folder)
-    stream = streams.read_offense_stream(spark, source, glob, max_files_per_trigger=1)
+    stream = streams.read_offense_stream(spark, source, glob, max_files_per_batch)
     target = f"{root}/assigned"
     _await(streams.assign_zctas_stream(stream, boundaries, target, f"{root}/_checkpoint_assign"))
     schema = pipe.assigned.schema

@@ -33,7 +33,7 @@ def _first_text_member(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                names = sorted(n for n in archive.namelist() if n.lower().endswith(".txt"))
+                names = [n for n in archive.namelist() if n.lower().endswith(".txt")]
                 if not names:
                     yield pd.DataFrame({"path": [path], "line": [None]})
                     continue

@@ -33,7 +33,7 @@ def acs_rejections(acs_rows: DataFrame) -> DataFrame:
 def weather_payload_id(fetched_at) -> Column:
     """A payload's name: its fetch time as ISO-8601 UTC text with microseconds."""
     c = F.col(fetched_at) if isinstance(fetched_at, str) else fetched_at
-    return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
 
 def weather_rejections(payloads: DataFrame) -> DataFrame:

@@ -44,14 +44,6 @@ def ingest_offense_stream(stream: DataFrame, target: str, checkpoint: str):
             .outputMode("append").trigger(availableNow=True).start(target))
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -64,21 +56,22 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def completed_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Batch id -> folder of one complete attempt (``batch=<id>.<attempt>`` with
-    a ``_SUCCESS`` marker). Attempts of one batch hold identical rows."""
-    jvm, hpath, fs = _fs(spark, root)
+    """Batch id -> folder of its committed attempt, from the commit log under ``root``.
+
+    The log has one empty file per finished attempt (``_commits/<id>.<attempt>``), so it
+    does not depend on marker files that a cluster may switch off. Attempts of one batch
+    hold identical rows. Fails if a batch before the last one is missing.
+    """
+    jvm, hpath, fs = _fs(spark, f"{root}/_commits")
     if not fs.exists(hpath):
         return {}
     done: dict[int, str] = {}
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not name.startswith("batch="):
-            continue
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if fs.exists(marker):
-            batch = int(name[len("batch="):].split(".", 1)[0])
-            done.setdefault(batch, status.getPath().toString())
-    return dict(sorted(done.items()))
+    for name in sorted(status.getPath().getName() for status in fs.listStatus(hpath)):
+        done.setdefault(int(name.split(".", 1)[0]), f"{root}/batch={name}")
+    missing = set(range(max(done, default=-1) + 1)) - set(done)
+    if missing:
+        raise RuntimeError(f"{root} lacks the output of batches {sorted(missing)[:10]}")
+    return done
 
 
 def write_batch_once(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> None:
@@ -90,7 +83,10 @@ def write_batch_once(spark: SparkSession, df: DataFrame, root: str, batch_id: in
     """
     if batch_id in completed_batches(spark, root):
         return
-    df.write.mode("errorifexists").parquet(f"{root}/batch={batch_id:012d}.{uuid.uuid4().hex}")
+    attempt = f"{batch_id:012d}.{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{root}/batch={attempt}")
+    _, hpath, fs = _fs(spark, f"{root}/_commits/{attempt}")
+    fs.create(hpath, False).close()
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -177,3 +177,35 @@ def test_replayed_micro_batch_writes_once(spark, scratch):
     streams.write_batch_once(spark, df, scratch, 0)
     streams.write_batch_once(spark, df, scratch, 0)
     assert streams.read_batches(spark, scratch, df.schema).count() == 2
+
+
+def test_batches_count_without_success_files(spark, scratch):
+    options = spark.sparkContext._jsc.hadoopConfiguration()
+    options.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        for batch in range(3):
+            streams.write_batch_once(spark, spark.range(2), scratch, batch)
+    finally:
+        options.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert streams.read_batches(spark, scratch, spark.range(1).schema).count() == 6
+
+
+def test_a_missing_batch_is_an_error(spark, scratch):
+    for batch in (0, 2):
+        spark.range(1).write.parquet(f"{scratch}/batch={batch:012d}.a")
+        os.makedirs(f"{scratch}/_commits", exist_ok=True)
+        open(f"{scratch}/_commits/{batch:012d}.a", "w").close()
+    with pytest.raises(RuntimeError, match="lacks the output"):
+        streams.completed_batches(spark, scratch)
+
+
+def test_weather_payload_names_are_utc_in_any_session_zone(spark):
+    from incidentgrid.sources.payloads import weather_payload_id
+
+    moment = spark.sql("select timestamp'2026-11-02 03:00:09.123456Z' as t")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert moment.select(weather_payload_id("t")).first()[0] == "2026-11-02T03:00:09.123456Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
