@@ -257,8 +257,10 @@ def choropleth(mart: DataFrame, boundaries: DataFrame, f: DashboardFilter = NO_F
         F.sum("offense_count").cast("long").alias("total"),
         F.coalesce(F.max("population"), F.lit(0)).cast("long").alias("population"),
     )
-    # One shape per ZCTA, also where the landed features repeat a code.
-    shapes = boundaries.groupBy("zcta").agg(F.min("geom").alias("geometry"))
+    # Two shapes of one ZCTA break the key rule of the boundaries: fail, never pick one.
+    repeated = F.raise_error(F.concat(F.lit("repeated boundary of ZCTA "), "zcta"))
+    shapes = boundaries.groupBy("zcta").agg(F.min("geom").alias("geom"), F.count("*").alias("n")).select(
+        "zcta", F.when(F.col("n") == 1, F.col("geom")).otherwise(repeated).alias("geometry"))
     shaped = stats.join(shapes, "zcta")
     named = attach_primary_neighborhood(shaped, primary_neighborhood(rows))
     rate = F.when(F.col("population") > 0,

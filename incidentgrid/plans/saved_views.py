@@ -16,6 +16,8 @@ ASSAULT_SINCE_2025 = DashboardFilter(start="2025-01", category="Assault Offenses
 DOWNTOWN_SINCE_MID_2021 = DashboardFilter(start="2021-06", neighborhood=DOWNTOWN)
 DOWNTOWN_ONLY = DashboardFilter(neighborhood=DOWNTOWN)
 SINCE_2023 = DashboardFilter(start="2023-01")
+SINCE_2024 = DashboardFilter(start="2024-01")
+THEFT_MID_2021_TO_EARLY_2023 = DashboardFilter(start="2021-07", end="2023-02", category="Theft Offenses")
 
 
 def monthly_trend_filtered(spark, folder):
@@ -43,6 +45,16 @@ def choropleth_filtered(spark, folder):
     return jobs.choropleth(spark, folder, DOWNTOWN_ONLY)
 
 
+def choropleth_since_2024(spark, folder):
+    """Map layer from January 2024 on, later than the floor of 2022."""
+    return jobs.choropleth(spark, folder, SINCE_2024)
+
+
+def hourly_rollup_filtered_by_category(spark, folder):
+    """Hourly theft profile for occurrences from July 2021 to February 2023."""
+    return jobs.by_hour(spark, folder, THEFT_MID_2021_TO_EARLY_2023)
+
+
 def weather_correlation_filtered(spark, folder):
     """Weather correlations over months from January 2023."""
     return jobs.weather_correlation(spark, folder, SINCE_2023)

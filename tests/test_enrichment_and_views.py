@@ -3,6 +3,8 @@ hand-built marts."""
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 import json
 
@@ -188,3 +190,15 @@ def test_hour_category_profile_sums_to_by_hour(spark, landed_small):
     per_hour = {r.hour: r.total for r in jobs.by_hour(spark, landed_small).collect()}
     profile = jobs.hour_category_profile(spark, landed_small).groupBy("hour").agg(F.sum("total").alias("t"))
     assert {r.hour: r.t for r in profile.collect()} == per_hour
+
+
+def test_the_map_fails_on_a_repeated_boundary(spark, landed_small):
+    from incidentgrid.plans import dashboard
+    from incidentgrid.plans.pipeline import LandedPipeline
+
+    boundaries = LandedPipeline(spark, landed_small).clean_boundaries.select("zcta", "geom").limit(3)
+    mart = boundaries.selectExpr("zcta", "timestamp'2024-05-01' as month_start", "'n' as neighborhood",
+                                 "'c' as offense_category", "2L as offense_count", "1000L as population")
+    assert dashboard.choropleth(mart, boundaries).count() == 3
+    with pytest.raises(Exception, match="repeated boundary"):
+        dashboard.choropleth(mart, boundaries.union(boundaries)).collect()
