@@ -3,7 +3,7 @@ views, and the primary-neighborhood ranking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INFLATED = "inflated"
@@ -47,7 +47,8 @@ def primary_neighborhood(mart: DataFrame) -> DataFrame:
         "zcta", F.col("p.neighborhood").alias("neighborhood"), F.col("p.total").alias("total"))
 
 
-def attach_primary_neighborhood(stats: DataFrame, primary: DataFrame,
-                                name: str = "neighborhood") -> DataFrame:
-    """Left join: ZCTAs without a labelled neighborhood keep a NULL name."""
-    return stats.join(primary.select("zcta", F.col("neighborhood").alias(name)), "zcta", "left")
+def largest_neighborhood() -> Column:
+    """Aggregate over rows of one neighborhood each: the non-NULL name with the
+    largest ``offense_count``, ties to the smaller name; NULL without a name."""
+    rank = F.struct((-F.col("offense_count")).alias("neg"), F.col("neighborhood"))
+    return F.min_by("neighborhood", F.when(F.col("neighborhood").isNotNull(), rank))

@@ -183,12 +183,10 @@ def orientation_sign(px, py) -> Column:
         F.coalesce(_exact_orientation(px, py), F.signum(det).cast("int")))
 
 
-def point_zones(points: DataFrame, boundaries: DataFrame, lon: str = "lon", lat: str = "lat",
-                cell_deg: float = DEFAULT_CELL_DEG, band_deg: float = DEFAULT_BAND_DEG) -> DataFrame:
-    """For distinct points (lon, lat): the smallest ZCTA whose polygon covers each.
-
-    Points covered by no polygon are absent.
-    """
+def covering_zones(points: DataFrame, boundaries: DataFrame, lon: str = "lon", lat: str = "lat",
+                   cell_deg: float = DEFAULT_CELL_DEG, band_deg: float = DEFAULT_BAND_DEG) -> DataFrame:
+    """For distinct points (lon, lat): the ZCTA of every polygon part that covers
+    each. Points covered by no polygon are absent."""
     # The edges feed the boxes, the grid levels and the banded index; parsing the
     # boundary text once and reusing the result keeps that work single.
     edges = reliable_checkpoint(polygon_edges(polygon_parts(boundaries)))
@@ -222,8 +220,17 @@ def point_zones(points: DataFrame, boundaries: DataFrame, lon: str = "lon", lat:
         F.sum(((F.col("py") < F.col("y2")) & (F.col("s") > 0)).cast("int")).alias("crossings"),
     )
     covered = per_part.where((F.col("on_edge") == 1) | (F.col("crossings") % 2 == 1))
-    return covered.groupBy("px", "py").agg(F.min("zcta").alias("zcta")).select(
-        F.col("px").alias(lon), F.col("py").alias(lat), "zcta")
+    return covered.select(F.col("px").alias(lon), F.col("py").alias(lat), "zcta")
+
+
+def point_zones(points: DataFrame, boundaries: DataFrame, lon: str = "lon", lat: str = "lat",
+                cell_deg: float = DEFAULT_CELL_DEG, band_deg: float = DEFAULT_BAND_DEG) -> DataFrame:
+    """For distinct points (lon, lat): the smallest ZCTA whose polygon covers each.
+
+    Points covered by no polygon are absent.
+    """
+    return (covering_zones(points, boundaries, lon, lat, cell_deg, band_deg)
+            .groupBy(lon, lat).agg(F.min("zcta").alias("zcta")))
 
 
 def point_in_polygon_join(offenses: DataFrame, boundaries: DataFrame,

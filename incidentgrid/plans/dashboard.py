@@ -7,6 +7,8 @@ always summed weight, never a row count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ from incidentgrid.plans.reference_sql import rounded as _round
 from incidentgrid.operators.rollups import (
     ACTUAL,
     INFLATED,
-    attach_primary_neighborhood,
+    largest_neighborhood,
     monthly_series,
     primary_neighborhood,
 )
@@ -223,18 +225,20 @@ def precip_by_category(mart: DataFrame, f: DashboardFilter = NO_FILTER,
 def demographics(mart: DataFrame, f: DashboardFilter = NO_FILTER) -> DataFrame:
     """Per populated ZCTA: total beside the maximum of each census measure (each
     taken separately) and the primary neighborhood, largest total first."""
-    rows = filter_event_month(mart, f)
-    stats = rows.where(F.col("population") > 0).groupBy("zcta").agg(
-        F.sum("offense_count").cast("long").alias("total_offenses"),
+    count, lived_in = F.col("offense_count"), F.col("population") > 0
+    measures = ["population", "poverty_rate_pct", "median_household_income"]
+    # One row per ZCTA and neighborhood gives both the totals and the ranking.
+    per_name = filter_event_month(mart, f).groupBy("zcta", "neighborhood").agg(
+        F.sum(count).alias("offense_count"),
+        F.sum(F.when(lived_in, count)).alias("lived_in_count"),
+        *[F.max(F.when(lived_in, F.col(c))).alias(c) for c in measures])
+    return (per_name.groupBy("zcta").agg(
+        F.sum("lived_in_count").cast("long").alias("total_offenses"),
         F.max("population").alias("population"),
         round_decimal(F.max("poverty_rate_pct"), 1).alias("poverty_rate_pct"),
         F.max("median_household_income").alias("median_income"),
-    )
-    primary = primary_neighborhood(rows)
-    return (attach_primary_neighborhood(stats, primary, "primary_neighborhood")
-            .select("zcta", "total_offenses", "population", "poverty_rate_pct", "median_income",
-                    "primary_neighborhood")
-            .orderBy(F.desc("total_offenses"), "zcta"))
+        largest_neighborhood().alias("primary_neighborhood"),
+    ).where(F.col("population").isNotNull()).orderBy(F.desc("total_offenses"), "zcta"))
 
 
 def seasonal_heatmap(mart: DataFrame, f: DashboardFilter = NO_FILTER) -> DataFrame:
@@ -252,8 +256,10 @@ def choropleth(mart: DataFrame, boundaries: DataFrame, f: DashboardFilter = NO_F
     """Per ZCTA with a boundary: total, population (0 when unknown), offenses per
     1,000 residents (0 without population) and the primary neighborhood under the
     same filter, with the boundary geometry."""
-    rows = filter_event_month(mart, f)
-    stats = rows.groupBy("zcta").agg(
+    per_name = filter_event_month(mart, f).groupBy("zcta", "neighborhood").agg(
+        F.sum("offense_count").alias("offense_count"), F.max("population").alias("population"))
+    stats = per_name.groupBy("zcta").agg(
+        largest_neighborhood().alias("neighborhood"),
         F.sum("offense_count").cast("long").alias("total"),
         F.coalesce(F.max("population"), F.lit(0)).cast("long").alias("population"),
     )
@@ -261,11 +267,10 @@ def choropleth(mart: DataFrame, boundaries: DataFrame, f: DashboardFilter = NO_F
     repeated = F.raise_error(F.concat(F.lit("repeated boundary of ZCTA "), "zcta"))
     shapes = boundaries.groupBy("zcta").agg(F.min("geom").alias("geom"), F.count("*").alias("n")).select(
         "zcta", F.when(F.col("n") == 1, F.col("geom")).otherwise(repeated).alias("geometry"))
-    shaped = stats.join(shapes, "zcta")
-    named = attach_primary_neighborhood(shaped, primary_neighborhood(rows))
     rate = F.when(F.col("population") > 0,
                   round_decimal(safe_ratio("total", "population", 1000.0), 1)).otherwise(F.lit(0.0))
-    return named.select("zcta", "neighborhood", "total", "population", rate.alias("rate"), "geometry")
+    return stats.join(shapes, "zcta").select("zcta", "neighborhood", "total", "population",
+                                             rate.alias("rate"), "geometry")
 
 
 def zcta_rate_by_year(mart: DataFrame, f: DashboardFilter = NO_FILTER) -> DataFrame:
@@ -280,6 +285,20 @@ def zcta_rate_by_year(mart: DataFrame, f: DashboardFilter = NO_FILTER) -> DataFr
                            safe_ratio("total", "population", 1000.0).alias("rate_per_1k"))
 
 
+def chart_totals(neighborhood_mart: DataFrame, zcta_mart: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """The totals of the main charts as ``chart, item, total``, from published marts."""
+    charts = [
+        ("monthly_trend", monthly_trend(neighborhood_mart), "month_label"),
+        ("by_category", by_category(neighborhood_mart), "category"),
+        ("top_neighborhoods", top_neighborhoods(neighborhood_mart), "neighborhood"),
+        ("weather_series", weather_series(zcta_mart), "month"),
+        ("choropleth", choropleth(zcta_mart, boundaries), "zcta"),
+    ]
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(chart).alias("chart"), F.col(item).alias("item"), "total")
+        for chart, rows, item in charts])
+
+
 # ---- metadata over the raw table ----------------------------------------------
 
 def freshness(raw: DataFrame) -> DataFrame:
@@ -297,7 +316,7 @@ __all__ = [
     "by_hour", "hour_category_profile", "zcta_primary_neighborhood", "monthly_series_view",
     "weather_series", "weather_scatter", "weather_correlation", "seasonality",
     "precip_scatter", "precip_buckets", "precip_correlation", "precip_by_category",
-    "demographics", "seasonal_heatmap", "choropleth", "zcta_rate_by_year", "freshness",
+    "demographics", "seasonal_heatmap", "choropleth", "chart_totals", "zcta_rate_by_year", "freshness",
 ]
 
 

@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentgrid.operators.filters import NO_FILTER, DashboardFilter
-from incidentgrid.operators.staging import CLEAN_OFFENSE_COLUMNS
+from incidentgrid.operators.staging import CLEAN_OFFENSE_COLUMNS, clean_boundaries
 from incidentgrid.operators import temporal
 from incidentgrid.plans import dashboard, measures, quality
 from incidentgrid.plans.pipeline import DEFAULT_LOAD_TIME, LandedPipeline
 from incidentgrid.plans.refresh import (
     FIRST_VINTAGE,
+    NEIGHBORHOOD_MART,
+    OFFENSES_RAW,
+    ZCTA_GEOMETRY,
+    ZCTA_MART,
     LoadRejected,
     Refresh,
     full_load_rows,
@@ -220,6 +224,34 @@ def refresh_run(spark, folder):
     return Refresh(_store(spark, "refresh"), _pipe(spark, folder)).run_all()
 
 
+def incremental_refresh(spark, folder, storage: str | None = None, first_years=range(2022, 2026),
+                        reloaded_years=(2025, 2026), loaded_at: dt.datetime = DEFAULT_LOAD_TIME,
+                        reloaded_at: dt.datetime = SECOND_LOAD_TIME):
+    """Fill ``storage`` from the first years, reload the latest ones into it, and
+    answer the dashboard's totals from the marts published there.
+
+    A storage that already holds the raw table skips the first load.
+    """
+    store = TableStore(spark, storage) if storage else _store(spark, "everyday")
+    if not store.has(OFFENSES_RAW):
+        Refresh(store, _pipe(spark, folder, loaded_at)).run_all(years=first_years)
+    Refresh(store, _pipe(spark, folder, reloaded_at)).run_reload(reloaded_years)
+    return dashboard.chart_totals(store.read(NEIGHBORHOOD_MART), store.read(ZCTA_MART),
+                                  clean_boundaries(store.read(ZCTA_GEOMETRY)))
+
+
+def zcta_coverage_check(spark, folder):
+    """Gaps of the reference geography, one row per region ZCTA."""
+    pipe = _pipe(spark, folder)
+    return quality.zcta_coverage(pipe.region, pipe.boundaries, pipe.interior_points, pipe.acs())
+
+
+def daily_weather_effect(spark, folder):
+    """How daily offense totals change with temperature and precipitation."""
+    pipe = _pipe(spark, folder)
+    return measures.daily_weather_effect(pipe.clean_offenses, pipe.weather_daily)
+
+
 # ---- neighborhood-mart views --------------------------------------------------
 
 def neighborhood_values(spark, folder):
@@ -272,64 +304,64 @@ def hour_category_profile(spark, folder, f: DashboardFilter = NO_FILTER):
 # ---- ZCTA-mart views --------------------------------------------------------------
 
 def primary_neighborhood(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.zcta_primary_neighborhood(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.zcta_primary_neighborhood(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def monthly_series(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.monthly_series_view(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.monthly_series_view(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def weather_series(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.weather_series(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.weather_series(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def weather_series_actual(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.weather_series(_pipe(spark, folder).zcta_mart, f, precip=dashboard.ACTUAL)
+    return dashboard.weather_series(_pipe(spark, folder).filtered_zcta_mart(f), f, precip=dashboard.ACTUAL)
 
 
 def seasonality(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.seasonality(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.seasonality(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def weather_scatter(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.weather_scatter(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.weather_scatter(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def weather_correlation(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.weather_correlation(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.weather_correlation(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def precip_scatter(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.precip_scatter(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.precip_scatter(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def precip_buckets(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.precip_buckets(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.precip_buckets(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def precip_buckets_actual(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.precip_buckets(_pipe(spark, folder).zcta_mart, f, precip=dashboard.ACTUAL)
+    return dashboard.precip_buckets(_pipe(spark, folder).filtered_zcta_mart(f), f, precip=dashboard.ACTUAL)
 
 
 def precip_correlation(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.precip_correlation(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.precip_correlation(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def precip_by_category(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.precip_by_category(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.precip_by_category(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def demographics(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.demographics(_pipe(spark, folder).zcta_mart_materialised, f)
+    return dashboard.demographics(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def seasonal_heatmap(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.seasonal_heatmap(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.seasonal_heatmap(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def choropleth(spark, folder, f: DashboardFilter = NO_FILTER):
     pipe = _pipe(spark, folder)
-    return dashboard.choropleth(pipe.zcta_mart_materialised, pipe.clean_boundaries, f)
+    return dashboard.choropleth(pipe.filtered_zcta_mart(f), pipe.clean_boundaries, f)
 
 
 def choropleth_geojson(spark, folder, f: DashboardFilter = NO_FILTER):
@@ -349,7 +381,7 @@ def approx_rate_quantiles(spark, folder, f: DashboardFilter = NO_FILTER):
 
 
 def zcta_rate_by_year(spark, folder, f: DashboardFilter = NO_FILTER):
-    return dashboard.zcta_rate_by_year(_pipe(spark, folder).zcta_mart, f)
+    return dashboard.zcta_rate_by_year(_pipe(spark, folder).filtered_zcta_mart(f), f)
 
 
 def neighborhood_zcta_crosswalk(spark, folder):

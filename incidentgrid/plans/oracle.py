@@ -69,6 +69,7 @@ def queries() -> dict[str, str]:
         "precip_buckets_actual": d.PRECIP_BUCKETS_ACTUAL_SQL,
         "precip_correlation": d.PRECIP_CORRELATION_SQL,
         "precip_by_category": d.PRECIP_BY_CATEGORY_SQL,
+        "daily_weather_effect": m.DAILY_WEATHER_EFFECT_SQL,
         "demographics": d.DEMOGRAPHICS_SQL,
         "demographics_filtered": d.DEMOGRAPHICS_DOWNTOWN_SQL,
         "seasonal_heatmap": d.SEASONAL_HEATMAP_SQL,

@@ -12,7 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from incidentgrid.functions.calendar import event_month
 from incidentgrid.operators import marts, spatial, staging, temporal
+from incidentgrid.operators.filters import DashboardFilter, filter_event_month
 from incidentgrid.sources import acs as acs_source
 from incidentgrid.sources import boundaries as boundary_source
 from incidentgrid.sources import gazetteer as gazetteer_source
@@ -102,11 +104,17 @@ class LandedPipeline:
     def zcta_mart(self) -> DataFrame:
         return marts.zcta_mart(self.assigned, self.clean_acs, self.monthly_weather)
 
-    @cached_property
-    def zcta_mart_materialised(self) -> DataFrame:
-        """The ZCTA mart computed once and read back, for answers that use it in
-        several branches (totals beside rankings)."""
-        return reliable_checkpoint(self.zcta_mart)
+    def filtered_zcta_mart(self, f: DashboardFilter) -> DataFrame:
+        """The rows of the ZCTA mart that pass ``f`` and the event-month floor.
+
+        All filters read group keys of the mart, so they apply to the offenses
+        before the spatial join and only matching offenses are placed.
+        """
+        month = event_month("occur_date", "report_date")
+        wanted = filter_event_month(self.clean_offenses.withColumn("month_start", month), f)
+        assigned = spatial.point_in_polygon_join(wanted.drop("month_start"), self.clean_boundaries,
+                                                 cell_deg=self.cell_deg, band_deg=self.band_deg)
+        return marts.zcta_mart(assigned, self.clean_acs, self.monthly_weather)
 
     @cached_property
     def neighborhood_mart_materialised(self) -> DataFrame:

@@ -16,6 +16,7 @@ from incidentgrid.functions.parse import (
 )
 from incidentgrid.functions.text import blank_to_null
 from incidentgrid.functions.parse import HOUR_OF_DAY_SQL, LABEL_MONTH_SQL
+from incidentgrid.operators.spatial import covering_zones
 from incidentgrid.operators.staging import date_sql, double_sql, int_sql
 from incidentgrid.plans.reference_sql import DIMENSION_CHAIN
 from incidentgrid.sources.offenses import file_year
@@ -111,6 +112,32 @@ def reload_leftovers(raw: DataFrame) -> DataFrame:
     )
 
 
+def zcta_coverage(region: DataFrame, boundaries: DataFrame, points: DataFrame, acs: DataFrame) -> DataFrame:
+    """Per region ZCTA: how many boundaries, interior points and populated census
+    vintages it has, and where its interior point lies.
+
+    ``lies_in`` is the smallest code whose boundary covers the point and ``inside``
+    tells whether a boundary of the row's own code does (NULL without one). Both are
+    NULL unless the ZCTA has exactly one point. Repeated codes are counted, not refused.
+    """
+    shapes = boundaries.groupBy("zcta").agg(F.count("*").alias("boundaries"))
+    located = points.groupBy("zcta").agg(F.count("*").alias("points"), F.min("intpt_lon").alias("lon"),
+                                         F.min("intpt_lat").alias("lat"))
+    single = located.where("points = 1").select("zcta", "lon", "lat")
+    cover = covering_zones(single.select("lon", "lat").distinct(), boundaries).withColumnRenamed("zcta", "cover")
+    places = single.join(cover, ["lon", "lat"]).groupBy("zcta").agg(
+        F.min("cover").alias("lies_in"), F.max(F.col("cover") == F.col("zcta")).alias("covered"))
+    census = (acs.where(F.col("population").isNotNull()).groupBy("zcta")
+              .agg(F.count_distinct("acs_year").alias("census_years")))
+    joined = region.select("zcta")
+    for side in (shapes, located.select("zcta", "points"), places, census):
+        joined = joined.join(side, "zcta", "left")
+    inside = F.when((F.col("points") == 1) & (F.col("boundaries") > 0), F.coalesce("covered", F.lit(False)))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return joined.select("zcta", count("boundaries"), count("points"), "lies_in", inside.alias("inside"),
+                         count("census_years"))
+
+
 # ---- reference SQL (DuckDB) over the landed tables ---------------------------------
 
 RELOAD_LEFTOVERS_SQL = """select source_file, count(*) as rows,

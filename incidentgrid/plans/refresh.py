@@ -165,13 +165,21 @@ class Refresh:
         return self.store.write(replace_years(old, self.pipeline.raw_offenses, years, t),
                                 OFFENSES_RAW)
 
-    def validate_reference(self, vintages) -> None:
-        """Validate every requested reference payload before any write."""
+    def geography_due(self, force: bool = False) -> bool:
+        return force or self.store.is_empty(ZCTA_GEOMETRY) or self.store.is_empty(ZCTA_REFERENCE)
+
+    def validate_geography(self) -> None:
         p = self.pipeline
         _fail_on_rows(payload_checks.boundary_rejections(p.table("zcta_features")),
                       LoadRejected, "boundaries")
         _fail_on_rows(payload_checks.gazetteer_rejections(p.table("zcta_gazetteer")),
                       LoadRejected, "gazetteer")
+
+    def validate_reference(self, vintages, force: bool = False) -> None:
+        """Validate every reference payload that will be loaded before any write."""
+        p = self.pipeline
+        if self.geography_due(force):
+            self.validate_geography()
         if vintages:
             validate_acs(p.table("acs_rows"), vintages)
         if p.weather_daily.isEmpty():
@@ -180,19 +188,14 @@ class Refresh:
     def load_geography(self, force: bool = False) -> bool:
         """Write boundaries and interior points together, only when either table
         is empty or ``force`` is set. Returns whether they were written."""
-        if not force and not (self.store.is_empty(ZCTA_GEOMETRY)
-                              or self.store.is_empty(ZCTA_REFERENCE)):
+        if not self.geography_due(force):
             return False
+        self.validate_geography()
         p = self.pipeline
-        _fail_on_rows(payload_checks.boundary_rejections(p.table("zcta_features")),
-                      LoadRejected, "boundaries")
-        _fail_on_rows(payload_checks.gazetteer_rejections(p.table("zcta_gazetteer")),
-                      LoadRejected, "gazetteer")
         boundaries = require_keys(p.boundaries, ZCTA_GEOMETRY, ["zcta"], ["geom"])
         points = require_keys(p.interior_points, ZCTA_REFERENCE, ["zcta"],
                               ["intpt_lat", "intpt_lon"])
-        self.store.write(boundaries, ZCTA_GEOMETRY)
-        self.store.write(points, ZCTA_REFERENCE)
+        self.store.write_together({ZCTA_GEOMETRY: boundaries, ZCTA_REFERENCE: points})
         return True
 
     def sync_census(self, latest: int, force: bool = False,
@@ -220,7 +223,7 @@ class Refresh:
             stored_years = {r.acs_year for r in
                             self.store.read(ACS_ZCTA).select("acs_year").distinct().collect()}
         todo = [str(y) for y in range(FIRST_VINTAGE, latest + 1) if str(y) not in stored_years]
-        self.validate_reference(todo)
+        self.validate_reference(todo, force)
         self.load_geography(force)
         self.sync_census(latest, force)
         self.replace_weather()
@@ -236,8 +239,8 @@ class Refresh:
                                                  band_deg=self.pipeline.band_deg)
         weather = temporal.monthly_weather(staging.clean_weather(weather_daily))
         zmart = marts.zcta_mart(assigned, staging.clean_acs(acs), weather)
-        self.store.write(marts.neighborhood_mart(clean), NEIGHBORHOOD_MART)
-        self.store.write(zmart, ZCTA_MART, partition_by={"year": F.year("month_start")})
+        self.store.write_together({NEIGHBORHOOD_MART: marts.neighborhood_mart(clean), ZCTA_MART: zmart},
+                                  {ZCTA_MART: {"year": F.year("month_start")}})
         return self.mart_totals()
 
     def build_marts_from_store(self) -> DataFrame:
@@ -254,16 +257,22 @@ class Refresh:
             ).select(F.lit(name).alias("mart"), "rows", "offense_total"))
         return frames[0].unionByName(frames[1])
 
-    def run_all(self, steps=None) -> DataFrame:
+    def run_all(self, steps=None, years=None) -> DataFrame:
         """Offense load, reference ingest and mart rebuild, in order, stopping at
         the first failure. Each step publishes its own tables, so a rerun after a
         stop repeats the steps from clean inputs and ends in the same tables."""
-        steps = steps or [self.load_offenses, self.reference_ingest, self.build_marts_from_store]
+        steps = steps or [lambda: self.load_offenses(years), self.reference_ingest, self.build_marts_from_store]
         for step in steps:
             step()
         return self.store.counts([OFFENSES_RAW, ZCTA_GEOMETRY, ZCTA_REFERENCE, ACS_ZCTA,
                                   WEATHER_DAILY, NEIGHBORHOOD_MART, ZCTA_MART])
 
+    def run_reload(self, years) -> DataFrame:
+        """The everyday refresh: reload the files of ``years`` into the stored raw
+        table, bring the references up to date and replace both marts."""
+        return self.run_all([lambda: self.reload_years(years), self.reference_ingest,
+                             self.build_marts_from_store])
+
 
 __all__ = [
     "LoadRejected", "KeyRuleViolated", "Refresh", "full_load_rows", "replace_years",

@@ -72,6 +72,20 @@ class TableStore:
         ``partition_by`` maps a partition column to an expression; a column that
         is not already in ``df`` is added for the layout and hidden on read.
         """
+        self.write_together({table: df}, {table: partition_by})
+        return self.read(table)
+
+    def write_together(self, tables: dict[str, DataFrame], partition_by: dict | None = None) -> None:
+        """Write the next version of several tables and publish all in one commit.
+
+        ``partition_by`` holds, by table name, what ``write`` takes.
+        """
+        saved = [self._save(df, name, (partition_by or {}).get(name)) for name, df in tables.items()]
+        now = dt.datetime.now(dt.timezone.utc)
+        self.spark.createDataFrame([(*s, now, uuid.uuid4().hex) for s in saved], _COMMIT_SCHEMA).coalesce(
+            1).write.mode("append").parquet(self._log)
+
+    def _save(self, df: DataFrame, table: str, partition_by: dict | None) -> tuple[str, str, str, str]:
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
         drops = []
         out = df
@@ -85,11 +99,7 @@ class TableStore:
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(path)
-        record = [(table, path, out.schema.json(), ",".join(drops),
-                   dt.datetime.now(dt.timezone.utc), uuid.uuid4().hex)]
-        self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(self._log)
-        return self.read(table)
+        return table, path, out.schema.json(), ",".join(drops)
 
     def counts(self, tables) -> DataFrame:
         """(table_name, rows) for published tables, computed on the cluster."""
