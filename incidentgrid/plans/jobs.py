@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from incidentgrid.operators.filters import NO_FILTER, DashboardFilter
 from incidentgrid.operators.staging import CLEAN_OFFENSE_COLUMNS, clean_boundaries
 from incidentgrid.operators import temporal
-from incidentgrid.plans import dashboard, measures, quality
+from incidentgrid.plans import dashboard, forecast, measures, near_repeat, quality
 from incidentgrid.plans.pipeline import DEFAULT_LOAD_TIME, LandedPipeline
 from incidentgrid.plans.refresh import (
     FIRST_VINTAGE,
@@ -252,6 +252,17 @@ def daily_weather_effect(spark, folder):
     return measures.daily_weather_effect(pipe.clean_offenses, pipe.weather_daily)
 
 
+def near_repeat_offenses(spark, folder):
+    """How often offenses follow each other close by and soon after, per category."""
+    return near_repeat.near_repeats(_pipe(spark, folder).assigned)
+
+
+def neighborhood_forecast(spark, folder, first_month: dt.date = forecast.FIRST_FORECAST_MONTH):
+    """Monthly totals per neighborhood a year ahead, beside what happened."""
+    mart = _pipe(spark, folder).neighborhood_mart_materialised
+    return forecast.neighborhood_forecast(mart, first_month)
+
+
 # ---- neighborhood-mart views --------------------------------------------------
 
 def neighborhood_values(spark, folder):

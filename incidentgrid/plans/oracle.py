@@ -9,6 +9,7 @@ from __future__ import annotations
 from incidentgrid.plans import dashboard as d
 from incidentgrid.plans import jobs as j
 from incidentgrid.plans import measures as m
+from incidentgrid.plans import near_repeat as n
 from incidentgrid.plans import quality as q
 from incidentgrid.plans import stream_jobs as s
 
@@ -70,6 +71,7 @@ def queries() -> dict[str, str]:
         "precip_correlation": d.PRECIP_CORRELATION_SQL,
         "precip_by_category": d.PRECIP_BY_CATEGORY_SQL,
         "daily_weather_effect": m.DAILY_WEATHER_EFFECT_SQL,
+        "near_repeat_offenses": n.NEAR_REPEATS_SQL,
         "demographics": d.DEMOGRAPHICS_SQL,
         "demographics_filtered": d.DEMOGRAPHICS_DOWNTOWN_SQL,
         "seasonal_heatmap": d.SEASONAL_HEATMAP_SQL,
