@@ -17,7 +17,7 @@ from incidentgrid.operators.filters import NO_FILTER, DashboardFilter
 from incidentgrid.operators.staging import CLEAN_OFFENSE_COLUMNS, clean_boundaries
 from incidentgrid.operators import temporal
 from incidentgrid.plans import dashboard, forecast, measures, near_repeat, quality
-from incidentgrid.plans.pipeline import DEFAULT_LOAD_TIME, LandedPipeline
+from incidentgrid.plans.pipeline import DEFAULT_LOAD_TIME, LandedPipeline, SourceFilePipeline
 from incidentgrid.plans.refresh import (
     FIRST_VINTAGE,
     NEIGHBORHOOD_MART,
@@ -29,9 +29,9 @@ from incidentgrid.plans.refresh import (
     full_load_rows,
     load_vintages,
     missing_vintages as missing_vintage_years,
-    replace_years,
+    label_year_layout,
     require_keys,
-    sync_vintages,
+    vintage_layout,
 )
 from incidentgrid.plans.storage import TableStore
 from incidentgrid.session import new_run_folder
@@ -85,7 +85,7 @@ def acs_load(spark, folder, vintages=None, loaded_at: dt.datetime = DEFAULT_LOAD
     rows = load_vintages(pipe, vintages, loaded_at)
     require_keys(rows, "acs_zcta", ["zcta", "acs_year"])
     store = _store(spark, "census")
-    return store.write(rows, "acs_zcta", partition_by={"acs_year": F.col("acs_year")})
+    return store.write(rows, "acs_zcta", vintage_layout())
 
 
 def clean_acs(spark, folder):
@@ -103,14 +103,10 @@ def acs_vintage_sync(spark, folder, stored_vintages=("2022",), latest: int = 202
                      sync_at: dt.datetime = SECOND_LOAD_TIME):
     """Bring a stored census table up to date, loading each missing vintage."""
     store = _store(spark, "census-sync")
-    first = _pipe(spark, folder, loaded_at)
+    pipe = _pipe(spark, folder)
     if stored_vintages:
-        initial = load_vintages(first, stored_vintages, loaded_at)
-        store.write(initial, "acs_zcta", partition_by={"acs_year": F.col("acs_year")})
-    stored = store.read("acs_zcta") if store.has("acs_zcta") else None
-    table = sync_vintages(_pipe(spark, folder, sync_at), stored, latest, force, sync_at)
-    require_keys(table, "acs_zcta", ["zcta", "acs_year"])
-    return store.write(table, "acs_zcta", partition_by={"acs_year": F.col("acs_year")})
+        store.write(load_vintages(pipe, stored_vintages, loaded_at), "acs_zcta", vintage_layout())
+    return Refresh(store, pipe).sync_census(latest, force, sync_at)
 
 
 def weather_load(spark, folder, loaded_at: dt.datetime = DEFAULT_LOAD_TIME):
@@ -151,7 +147,8 @@ def offense_year_reload(spark, folder, years=(2026,), loaded_at: dt.datetime = D
     """Reload chosen years into the raw table holding every landed row."""
     pipe = _pipe(spark, folder, loaded_at)
     refresh = Refresh(_store(spark, "offenses"), pipe)
-    return refresh.reload_years(years, loaded_at, old=pipe.raw_offenses.select(*RAW_COLUMNS))
+    refresh.store.write(pipe.raw_offenses.select(*RAW_COLUMNS), OFFENSES_RAW, label_year_layout())
+    return refresh.reload_years(years, loaded_at)
 
 
 def reload_leftovers(spark, folder):
@@ -240,6 +237,14 @@ def incremental_refresh(spark, folder, storage: str | None = None, first_years=r
                                   clean_boundaries(store.read(ZCTA_GEOMETRY)))
 
 
+def refresh_from_files(spark, folder, storage: str | None = None, loaded_at: dt.datetime = DEFAULT_LOAD_TIME):
+    """Load source files as delivered (see ``SourceFilePipeline``) into ``storage``, build
+    the marts there and answer the map layer from them."""
+    store = TableStore(spark, storage) if storage else _store(spark, "source-files")
+    Refresh(store, SourceFilePipeline(spark, folder, loaded_at)).run_all()
+    return dashboard.choropleth(store.read(ZCTA_MART), clean_boundaries(store.read(ZCTA_GEOMETRY)))
+
+
 def zcta_coverage_check(spark, folder):
     """Gaps of the reference geography, one row per region ZCTA."""
     pipe = _pipe(spark, folder)

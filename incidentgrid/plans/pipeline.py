@@ -11,17 +11,20 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from incidentgrid.functions.calendar import event_month
 from incidentgrid.operators import marts, spatial, staging, temporal
 from incidentgrid.operators.filters import DashboardFilter, filter_event_month
 from incidentgrid.sources import acs as acs_source
+from incidentgrid.sources import files
 from incidentgrid.sources import boundaries as boundary_source
 from incidentgrid.sources import gazetteer as gazetteer_source
 from incidentgrid.sources import region as region_source
 from incidentgrid.sources import weather as weather_source
 from incidentgrid.session import reliable_checkpoint
 from incidentgrid.sources.landed import read_table
+from incidentgrid.sources.offenses import scan_offense_csv
 
 # Load time stamped on dimension rows when the caller gives none.
 DEFAULT_LOAD_TIME = dt.datetime(2027, 1, 10, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -119,3 +122,27 @@ class LandedPipeline:
     @cached_property
     def neighborhood_mart_materialised(self) -> DataFrame:
         return reliable_checkpoint(self.neighborhood_mart)
+
+
+class SourceFilePipeline(LandedPipeline):
+    """The same chain over source files as their publishers deliver them.
+
+    ``folder`` holds one folder per kind: ``offenses`` (yearly CSV files), ``boundaries``
+    (GeoJSON), ``gazetteer`` (ZIP archives), ``counties`` (text), ``census`` (JSON, in
+    folders ``acs_year=YYYY``) and ``weather`` (JSON).
+    """
+
+    def table(self, name: str) -> DataFrame:
+        spark, folder = self.spark, self.folder.rstrip("/")
+        if name == "offenses":
+            # A CSV with line breaks in fields is read in one task; spread its rows.
+            rows = scan_offense_csv(spark, f"{folder}/offenses").hint("rebalance")
+            return rows.withColumn("_loaded_at", F.lit(self.loaded_at).cast("timestamp"))
+        if name == "zcta_county":
+            return spark.read.text(f"{folder}/counties").withColumnRenamed("value", "line")
+        readers = {"zcta_features": (files.read_boundary_geojson, "boundaries"),
+                   "zcta_gazetteer": (files.read_gazetteer_zip, "gazetteer"),
+                   "acs_rows": (files.read_acs_json, "census"),
+                   "weather_payloads": (files.read_weather_json, "weather")}
+        read, kind = readers[name]
+        return read(spark, f"{folder}/{kind}")

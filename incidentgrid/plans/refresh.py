@@ -58,6 +58,17 @@ def stamp_loaded_at(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     return df.withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp"))
 
 
+def label_year_layout() -> dict:
+    """Layout of the raw offense table: by the year that the raw label ends with, which
+    is what a reload deletes by. All other labels share one partition."""
+    year = F.regexp_extract("report_month_year", r"[0-9]{4}\z", 0)
+    return {"label_year": F.when(year != "", year)}
+
+
+def vintage_layout() -> dict:
+    return {"acs_year": F.col("acs_year")}
+
+
 # ---- offense tables ---------------------------------------------------------
 
 def full_load_rows(landed: DataFrame, years: Iterable | None,
@@ -115,33 +126,6 @@ def load_vintages(pipeline: LandedPipeline, vintages: Iterable[str],
     return stamp_loaded_at(rows.drop("_loaded_at"), loaded_at)
 
 
-def sync_vintages(pipeline: LandedPipeline, stored: DataFrame | None, latest: int,
-                  force: bool, loaded_at: dt.datetime) -> DataFrame:
-    """The census table after loading each missing vintage as a unit.
-
-    Stored vintages keep their rows and load time unless ``force`` reloads every
-    wanted vintage.
-    """
-    spark = pipeline.spark
-    empty_stored = stored is None
-    stored_years = (spark.createDataFrame([], "acs_year string") if empty_stored
-                    else stored.select("acs_year").distinct())
-    wanted = missing_vintages(spark, spark.createDataFrame([], "acs_year string"),
-                              FIRST_VINTAGE, latest)
-    todo = wanted if force else wanted.join(stored_years, "acs_year", "left_anti")
-    # At most one row per year since the first vintage.
-    years = sorted(r.acs_year for r in todo.collect())
-    loaded = load_vintages(pipeline, years, loaded_at) if years else None
-    if empty_stored:
-        result = loaded
-    else:
-        kept = stored.where(~F.col("acs_year").isin(years)) if years else stored
-        result = kept.unionByName(loaded) if loaded is not None else kept
-    if result is None:
-        result = pipeline.acs([]).limit(0)
-    return result
-
-
 # ---- the refresh steps against a store --------------------------------------
 
 class Refresh:
@@ -155,15 +139,12 @@ class Refresh:
         """Replace the raw offense table as a whole."""
         t = loaded_at or self.pipeline.loaded_at
         rows = full_load_rows(self.pipeline.raw_offenses, years, t)
-        return self.store.write(rows, OFFENSES_RAW)
+        return self.store.write(rows, OFFENSES_RAW, label_year_layout())
 
-    def reload_years(self, years, loaded_at: dt.datetime | None = None,
-                     old: DataFrame | None = None) -> DataFrame:
-        t = loaded_at or self.pipeline.loaded_at
-        if old is None:
-            old = self.store.read(OFFENSES_RAW)
-        return self.store.write(replace_years(old, self.pipeline.raw_offenses, years, t),
-                                OFFENSES_RAW)
+    def reload_years(self, years, loaded_at: dt.datetime | None = None) -> DataFrame:
+        """``replace_years`` on the stored raw table; files of other years stay as they are."""
+        rows = full_load_rows(self.pipeline.raw_offenses, years, loaded_at or self.pipeline.loaded_at)
+        return self.store.replace_partitions(rows, OFFENSES_RAW, label_year_layout(), [str(y) for y in years])
 
     def geography_due(self, force: bool = False) -> bool:
         return force or self.store.is_empty(ZCTA_GEOMETRY) or self.store.is_empty(ZCTA_REFERENCE)
@@ -200,11 +181,23 @@ class Refresh:
 
     def sync_census(self, latest: int, force: bool = False,
                     loaded_at: dt.datetime | None = None) -> DataFrame:
+        """Load each wanted vintage that is not stored, or all with ``force``, as a unit.
+        Stored vintages keep their files, rows and load time."""
+        years = self.vintages_due(latest, force)
+        if self.store.has(ACS_ZCTA) and not years:
+            return self.store.read(ACS_ZCTA)
         t = loaded_at or self.pipeline.loaded_at
-        stored = self.store.read(ACS_ZCTA) if self.store.has(ACS_ZCTA) else None
-        table = sync_vintages(self.pipeline, stored, latest, force, t)
-        require_keys(table, ACS_ZCTA, ["zcta", "acs_year"])
-        return self.store.write(table, ACS_ZCTA, partition_by={"acs_year": F.col("acs_year")})
+        loaded = load_vintages(self.pipeline, years, t) if years else self.pipeline.acs([]).limit(0)
+        require_keys(loaded, ACS_ZCTA, ["zcta", "acs_year"])
+        if self.store.has(ACS_ZCTA):
+            return self.store.replace_partitions(loaded, ACS_ZCTA, vintage_layout(), years)
+        return self.store.write(loaded, ACS_ZCTA, vintage_layout())
+
+    def vintages_due(self, latest: int, force: bool = False) -> list[str]:
+        stored = set()
+        if self.store.has(ACS_ZCTA) and not force:
+            stored = {r.acs_year for r in self.store.read(ACS_ZCTA).select("acs_year").distinct().collect()}
+        return [str(y) for y in range(FIRST_VINTAGE, latest + 1) if str(y) not in stored]
 
     def replace_weather(self) -> DataFrame:
         weather = require_keys(self.pipeline.weather_daily, WEATHER_DAILY, ["obs_date"])
@@ -218,12 +211,7 @@ class Refresh:
     def reference_ingest(self, latest: int | None = None, force: bool = False) -> DataFrame:
         """Region, geography, missing census vintages and the full weather history."""
         latest = self.latest_vintage_with_data() if latest is None else latest
-        stored_years = set()
-        if self.store.has(ACS_ZCTA) and not force:
-            stored_years = {r.acs_year for r in
-                            self.store.read(ACS_ZCTA).select("acs_year").distinct().collect()}
-        todo = [str(y) for y in range(FIRST_VINTAGE, latest + 1) if str(y) not in stored_years]
-        self.validate_reference(todo, force)
+        self.validate_reference(self.vintages_due(latest, force), force)
         self.load_geography(force)
         self.sync_census(latest, force)
         self.replace_weather()
@@ -276,5 +264,5 @@ class Refresh:
 
 __all__ = [
     "LoadRejected", "KeyRuleViolated", "Refresh", "full_load_rows", "replace_years",
-    "missing_vintages", "sync_vintages", "stamp_loaded_at", "event_month",
+    "missing_vintages", "stamp_loaded_at", "event_month",
 ]

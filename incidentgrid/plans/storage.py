@@ -3,6 +3,9 @@
 Each write lands in a fresh folder and becomes visible only when a one-row
 record is appended to the store's commit log, so a reader never sees a
 half-written table and nothing already published is overwritten or deleted.
+
+A write replaces a table whole, or only chosen partitions of it. The latter adds a
+folder with the new rows, and readers skip the replaced partitions of older folders.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +26,8 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("drop_columns", T.StringType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
     T.StructField("commit_id", T.StringType(), False),
+    # The replaced partitions as {column: [values]}; NULL when the whole table was replaced.
+    T.StructField("replaced", T.StringType(), True),
 ])
 
 
@@ -58,10 +64,21 @@ class TableStore:
         if commit is None:
             raise KeyError(f"table {table!r} has not been published in {self.root}")
         schema = T.StructType.fromJson(json.loads(commit.schema_json))
-        df = self.spark.read.schema(schema).parquet(commit.path)
         drops = {c for c in commit.drop_columns.split(",") if c}
+        parts: list[DataFrame] = []
+        for c in self._since_whole_write(table):
+            for column, values in json.loads(c.replaced or "{}").items():
+                gone = F.coalesce(F.col(column).isin(values), F.lit(False))
+                parts = [p.where(~gone) for p in parts]
+            parts.append(self.spark.read.schema(schema).parquet(c.path))
         # Partition columns come back last; restore the written order.
-        return df.select(*[f.name for f in schema.fields if f.name not in drops])
+        columns = [f.name for f in schema.fields if f.name not in drops]
+        return reduce(DataFrame.unionByName, [p.select(*columns) for p in parts])
+
+    def _since_whole_write(self, table: str) -> list:
+        commits = [r for r in self._commits() if r.table_name == table]
+        whole = max(i for i, r in enumerate(commits) if r.replaced is None)
+        return commits[whole:]
 
     def is_empty(self, table: str) -> bool:
         return not self.has(table) or self.read(table).isEmpty()
@@ -80,9 +97,21 @@ class TableStore:
 
         ``partition_by`` holds, by table name, what ``write`` takes.
         """
-        saved = [self._save(df, name, (partition_by or {}).get(name)) for name, df in tables.items()]
+        self._commit([self._save(df, name, (partition_by or {}).get(name)) for name, df in tables.items()])
+
+    def replace_partitions(self, df: DataFrame, table: str, partition_by: dict, values: list[str]) -> DataFrame:
+        """Publish ``df`` in place of the partitions ``values`` of ``table``.
+
+        ``partition_by`` holds the one text column that the table was written by. Rows of
+        ``df`` may lie in other partitions too; they are added to those.
+        """
+        (column,) = partition_by
+        self._commit([self._save(df, table, partition_by)], json.dumps({column: values}))
+        return self.read(table)
+
+    def _commit(self, saved: list[tuple], replaced: str | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        self.spark.createDataFrame([(*s, now, uuid.uuid4().hex) for s in saved], _COMMIT_SCHEMA).coalesce(
+        self.spark.createDataFrame([(*s, now, uuid.uuid4().hex, replaced) for s in saved], _COMMIT_SCHEMA).coalesce(
             1).write.mode("append").parquet(self._log)
 
     def _save(self, df: DataFrame, table: str, partition_by: dict | None) -> tuple[str, str, str, str]:

@@ -101,11 +101,15 @@ WEATHER_RESPONSE = T.StructType([
 
 
 def read_weather_json(spark: SparkSession, paths: str | Sequence[str], fetched_at=None) -> DataFrame:
-    """Daily-weather responses as payload rows. ``fetched_at`` defaults to each
-    file's modification time; the requested range is read from ``daily.time``."""
+    """Daily-weather responses as payload rows; the requested range is read from ``daily.time``.
+
+    ``fetched_at`` defaults to the time that a file's folder names, as in
+    ``fetched=20261102T030009Z``, else to the file's modification time."""
     docs = spark.read.schema(WEATHER_RESPONSE).option("multiLine", True).json(_paths(paths))
+    named = F.regexp_extract(F.col("_metadata.file_path"), r"fetched=([0-9]{8}T[0-9]{6}Z)", 1)
     fetched = (F.lit(fetched_at).cast("timestamp") if fetched_at is not None
-               else F.col("_metadata.file_modification_time"))
+               else F.coalesce(F.try_to_timestamp(named, F.lit("yyyyMMdd'T'HHmmssX")),
+                               F.col("_metadata.file_modification_time")))
     return docs.select(
         fetched.alias("fetched_at"), "latitude", "longitude",
         F.array_min("daily.time").alias("start_date"), F.array_max("daily.time").alias("end_date"),

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from incidentgrid.operators.filters import DashboardFilter
 from incidentgrid.operators.marts import neighborhood_mart
 from incidentgrid.operators.staging import clean_offenses
 from incidentgrid.plans import dashboard, jobs, quality
-from incidentgrid.plans.pipeline import DEFAULT_LOAD_TIME, LandedPipeline
-from incidentgrid.plans.refresh import full_load_rows, replace_years
+from incidentgrid.plans.pipeline import DEFAULT_LOAD_TIME, LandedPipeline, SourceFilePipeline
+from incidentgrid.plans.jobs import SECOND_LOAD_TIME
+from incidentgrid.plans.refresh import Refresh, full_load_rows, replace_years
 from incidentgrid.plans.storage import TableStore
 from tests.conftest import assert_same_rows
 
@@ -63,3 +68,32 @@ def test_filters_apply_before_the_spatial_join(spark, landed_small):
     assert_same_rows(mart.collect(), dashboard.filter_event_month(pipe.zcta_mart, f).collect())
     plan = mart._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("= Theft Offenses)") >= 2  # the distinct points and the rows joined to them
+
+
+def test_a_reload_writes_only_its_years(spark, landed_small, scratch):
+    pipe = LandedPipeline(spark, landed_small)
+    refresh = Refresh(TableStore(spark, scratch), pipe)
+    refresh.load_offenses()
+    before = refresh.store.read("offenses_raw")
+    expected = replace_years(before, pipe.raw_offenses, [2026], SECOND_LOAD_TIME).collect()
+    after = refresh.reload_years([2026], SECOND_LOAD_TIME)
+    assert_same_rows(after.collect(), expected)
+    kept = {f for f in before.inputFiles() if "label_year=2026" not in f}
+    assert kept <= set(after.inputFiles())
+
+    refresh.sync_census(2022)
+    first = set(refresh.store.read("acs_zcta").inputFiles())
+    both = refresh.sync_census(2023, loaded_at=SECOND_LOAD_TIME)
+    assert first < set(both.inputFiles())
+    assert {(r.acs_year, r._loaded_at.hour) for r in both.collect()} == {("2022", 0), ("2023", 1)}
+
+
+def test_a_malformed_file_stops_the_load_and_leaves_the_table(spark, landed_small, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    stored = Refresh(store, LandedPipeline(spark, landed_small)).load_offenses().count()
+    os.makedirs(f"{scratch}/files/offenses")
+    with open(f"{scratch}/files/offenses/offenses_2026.csv", "w") as fh:
+        fh.write(",".join(["h"] * 18) + "\nonly,three,fields\n")  # made-up broken row
+    with pytest.raises(Exception, match="MALFORMED"):
+        Refresh(store, SourceFilePipeline(spark, f"{scratch}/files")).load_offenses()
+    assert store.read("offenses_raw").count() == stored
