@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incidentgrid.llm.tables import checked_broadcast, documents, saved, without
+from incidentgrid.llm.tables import checked_broadcast, documents, numbered_rows, row_texts, saved, without
 from incidentgrid.sources.landed import read_table
 
 PHRASE_WORDS = 10
@@ -136,8 +136,9 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the rows that contain a phrase of ``items``. Rows without doc_id stay."""
-    return without(docs, benchmark_overlap(docs, items).where("n_hit > 0"))
+    """``docs`` without the rows that contain a phrase of ``items``, each judged by its own text."""
+    rows = numbered_rows(docs)
+    return without(rows, benchmark_overlap(row_texts(rows), items).where("n_hit > 0"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentgrid.llm.tables import documents, saved, without
+from incidentgrid.llm.tables import documents, numbered_rows, saved, without
 from incidentgrid.sources.landed import read_table
 
 MAX_RULES, MAX_CONDITIONS, CUTS = 10, 3, 24
@@ -42,18 +42,19 @@ def _count(pattern: str) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text) the counts that rules are made of.
+    """Per row of ``docs`` (text and ids) its ids and the counts that rules are made of.
 
     Words are runs of characters other than ASCII white space; NULL has none.
     ``n_repeat_words`` counts the words in stretches of eight words that stand in the text
     twice or more, ``n_dup_lines`` the lines with a word that equal an earlier line,
     ``n_same_words`` the words equal to the word before them.
     """
-    text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    split = text.select("doc_id", "text", F.array_remove(F.split("text", _SPACE + "+"), "").alias("words"))
+    ids = [c for c in docs.columns if c != "text"]
+    text = docs.select(*ids, F.coalesce("text", F.lit("")).alias("text"))
+    split = text.select(*ids, "text", F.array_remove(F.split("text", _SPACE + "+"), "").alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = split.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
+        *ids, F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _count(r"[#*$%&|<>]").cast("long").alias("n_symbols"),
         _count("[!?]").cast("long").alias("n_marks"),
@@ -78,7 +79,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     covered = F.aggregate(places, nothing, lambda a, at: F.struct(
         (at + REPEAT_WORDS).alias("end"),
         (a["n"] + F.least(F.lit(REPEAT_WORDS), at + REPEAT_WORDS - a["end"])).alias("n")))
-    return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+    return counted.select(*ids, "n_words", "word_chars", "n_symbols", "n_dup_lines",
                           F.coalesce(covered["n"], F.lit(0)).cast("long").alias("n_repeat_words"),
                           "n_marks", "n_upper", "n_same_words")
 
@@ -184,15 +185,22 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Rows without doc_id are judged but never learned from; rows that repeat one are judged
     each by its own text. An empty table gives an empty result.
     """
-    statistics = saved(text_statistics(docs), "text-statistics")
+    statistics = saved(text_statistics(docs.select("doc_id", "text")), "text-statistics")
+    return _judged(statistics, labels)
+
+
+def _judged(statistics: DataFrame, labels: DataFrame) -> DataFrame:
     failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
     keep = F.expr(rules_sql(learn_rules(statistics.where(~failed), labels)))
     return statistics.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & keep)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the rules reject. Rows without doc_id stay."""
-    return without(docs, judge_quality(docs, labels).where("not kept"))
+    """``docs`` without the rows that the rules reject, each judged by its own text."""
+    rows = numbered_rows(docs)
+    statistics = saved(text_statistics(rows.select("row_id", "row.doc_id", "row.text")), "text-statistics")
+    rejected = _judged(statistics, labels).where("not kept")
+    return without(rows, rejected.select(F.col("row_id").alias("doc_id")))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,19 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``. Rows without doc_id stay."""
-    ids = saved(dropped.select("doc_id").where("doc_id is not null").distinct(), "dropped-ids")
-    return docs.join(checked_broadcast(ids, MAX_BROADCAST_IDS), "doc_id", "left_anti")
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """The stored table ``row_id, row``: each row of ``docs`` with a number of its own, so
+    that missing and repeated doc_ids do not matter."""
+    return saved(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")),
+                 "numbered-rows")
+
+
+def row_texts(rows: DataFrame) -> DataFrame:
+    """``doc_id, text`` of numbered ``rows``, with the row number as doc_id."""
+    return rows.select(F.col("row_id").alias("doc_id"), "row.text")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of numbered ``rows``, without those whose number is a doc_id in ``dropped``."""
+    ids = saved(dropped.select(F.col("doc_id").alias("row_id")), "dropped-rows")
+    return rows.join(checked_broadcast(ids, MAX_BROADCAST_IDS), "row_id", "left_anti").select("row.*")

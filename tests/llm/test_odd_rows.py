@@ -54,9 +54,20 @@ def test_packing_takes_odd_rows(odd_docs):
     assert packing.pack_documents(odd_docs.limit(0), FILE, 2).count() == 0
 
 
-def test_filters_keep_rows_without_id_and_all_columns(spark, odd_docs):
-    for kept in (near_duplicates.drop_near_duplicates(odd_docs),
-                 decontamination.drop_contaminated(odd_docs, _items(spark)),
-                 quality_rules.drop_low_quality(odd_docs, _labels(spark, "quality"))):
-        assert kept.columns == odd_docs.columns
-        assert kept.where("doc_id is null").count() == 2
+FILTERS = {
+    "near": lambda s, d: near_duplicates.drop_near_duplicates(d),
+    "overlap": lambda s, d: decontamination.drop_contaminated(d, _items(s)),
+    "quality": lambda s, d: quality_rules.drop_low_quality(d, _labels(s, "quality")),
+}
+
+
+@pytest.mark.parametrize("name", FILTERS)
+def test_filters_judge_each_row_by_its_own_text(spark, name):
+    # Invented texts: a good one for each id, and a bad one that has no id or shares one.
+    good = [" ".join(f"{c}{i}" for i in range(40)) for c in "abc"]
+    bad = {"near": good[0], "overlap": good[1] + " changed", "quality": "word " * 40}[name]
+    rows = [(1, good[0], "x"), (None, good[1], "x"), (2, good[2], "x"), (None, bad, "y"), (2, bad, "y"), (2, bad, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    found = FILTERS[name](spark, docs)
+    assert found.columns == docs.columns
+    assert sorted(map(str, found.collect())) == sorted(str(r) for r in docs.where("kept = 'x'").collect())
