@@ -186,21 +186,20 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     each by its own text. An empty table gives an empty result.
     """
     statistics = saved(text_statistics(docs.select("doc_id", "text")), "text-statistics")
-    return _judged(statistics, labels)
-
-
-def _judged(statistics: DataFrame, labels: DataFrame) -> DataFrame:
     failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
     keep = F.expr(rules_sql(learn_rules(statistics.where(~failed), labels)))
     return statistics.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & keep)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the rules reject, each judged by its own text."""
+    """``docs`` without the rows that the rules learned from all of ``labels`` reject.
+
+    Each row is judged by its own text. No fixed limit applies, so clean short texts stay.
+    """
     rows = numbered_rows(docs)
     statistics = saved(text_statistics(rows.select("row_id", "row.doc_id", "row.text")), "text-statistics")
-    rejected = _judged(statistics, labels).where("not kept")
-    return without(rows, rejected.select(F.col("row_id").alias("doc_id")))
+    keep = F.expr(rules_sql(learn_rules(statistics, labels)))
+    return without(rows, statistics.where(~keep).select(F.col("row_id").alias("doc_id")))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,8 @@ def test_packing_takes_odd_rows(odd_docs):
 FILTERS = {
     "near": lambda s, d: near_duplicates.drop_near_duplicates(d),
     "overlap": lambda s, d: decontamination.drop_contaminated(d, _items(s)),
-    "quality": lambda s, d: quality_rules.drop_low_quality(d, _labels(s, "quality")),
+    "quality": lambda s, d: quality_rules.drop_low_quality(d, s.createDataFrame(
+        [(i, int(i % 2)) for i in range(100, 160)], "doc_id long, quality int")),
 }
 
 
@@ -67,6 +68,8 @@ def test_filters_judge_each_row_by_its_own_text(spark, name):
     good = [" ".join(f"{c}{i}" for i in range(40)) for c in "abc"]
     bad = {"near": good[0], "overlap": good[1] + " changed", "quality": "word " * 40}[name]
     rows = [(1, good[0], "x"), (None, good[1], "x"), (2, good[2], "x"), (None, bad, "y"), (2, bad, "y"), (2, bad, "y")]
+    if name == "quality":  # labelled texts to learn from
+        rows += [(i, good[0], "x") if i % 2 else (i, bad, "y") for i in range(100, 160)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
     found = FILTERS[name](spark, docs)
     assert found.columns == docs.columns

@@ -118,6 +118,14 @@ def test_rules_learn_a_threshold(spark):
     assert kept == {i for i in range(200) if i % 4}
 
 
+def test_filtering_keeps_clean_short_texts(spark):
+    # Invented texts and labels: symbols mark the poor ones, whatever their length.
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(5 + i % 40)) + (" ###" * 12 if i % 4 == 0 else "")) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(200)], "doc_id long, quality int")
+    assert {r.doc_id for r in quality_rules.drop_low_quality(docs, labels).collect()} == {i for i in range(200) if i % 4}
+
+
 @pytest.mark.parametrize("bits", [1, 8])
 @pytest.mark.parametrize("n", [0, 1, 7, token_planes.BLOCK_IDS, token_planes.BLOCK_IDS + 3])
 def test_planes_round_trip(bits, n):
