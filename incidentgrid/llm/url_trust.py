@@ -1,8 +1,10 @@
 """Filtering of pages by URL: rules first, then trust and distrust over the link graph.
 
 Trust flows from trusted hosts along links (personalised PageRank). Distrust flows from
-blocked hosts against the links, to those that link to them. A host and its parent
-domain count as linked both ways. Each host that no rule decides is judged by the two.
+blocked hosts against the links, to those that link to them: each host takes over the
+mean distrust of what it links to, so it does not matter how many others link there. A
+host and its parent domain count as linked both ways. Each host that no rule decides is
+judged by the two.
 """
 
 from __future__ import annotations
@@ -76,8 +78,10 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     (host, verdict ``allow`` or ``block``), for all hosts that either reaches."""
     ways = links.select(F.lit("allow").alias("way"), F.col("source").alias("host"), "target", "weight").union(
         links.select(F.lit("block"), "target", "source", "weight"))
-    total = ways.groupBy("way", "host").agg(F.sum("weight").alias("total"))
-    steps = saved(ways.join(total, ["way", "host"]).select(
+    # Trust is divided among the targets of a host; distrust is a mean over them.
+    ways = ways.withColumn("linking", F.when(F.col("way") == "allow", F.col("host")).otherwise(F.col("target")))
+    total = ways.groupBy("way", "linking").agg(F.sum("weight").alias("total"))
+    steps = saved(ways.join(total, ["way", "linking"]).select(
         "way", "host", "target", (DAMPING * F.col("weight") / F.col("total")).alias("share")), "link-shares")
     start = saved(seeds.select(F.col("verdict").alias("way"), "host", F.lit(1 - DAMPING).alias("score")), "seeds")
     scores = start

@@ -203,6 +203,16 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
         "x.example.net", "/en/a", "example.net/en/") and found[5].host == ""
 
 
+def test_distrust_reaches_each_of_many_linkers(spark):
+    pages = [(0, "http://bad.net/x", "")]
+    pages += [(i, f"http://fan{i}.info/", '<a href="http://bad.net/x">b</a>') for i in range(1, 51)]
+    pages += [(100, "http://list.info/", "".join(f'<a href="http://site{i}.info/">s</a>' for i in range(50))
+               + '<a href="http://bad.net/x">b</a>')]
+    found = {r.page_id: r.verdict for r in url_trust.judge_pages(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == "block" for i in range(51)) and found[100] == "allow"
+
+
 def test_hidden_insults_are_restored_and_scored(spark):
     # Invented insults and labels.
     rows = [(i, f"the person {'is an idiot' if i % 5 == 0 else 'is an artist'} and number {i}") for i in range(300)]
