@@ -15,6 +15,7 @@ from incidentgrid.llm.tables import checked_broadcast, documents, numbered_rows,
 from incidentgrid.sources.landed import read_table
 
 PHRASE_WORDS = 10
+SLOP = 1  # words put in, left out or replaced in a phrase of full length
 LISTS_PER_PHRASE = 2  # rarest words whose lists are intersected
 MAX_BROADCAST_ROWS = 1_000_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -94,51 +95,88 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, index: DataFrame, lookup
             .select("doc_id", "phrase_id", "start", "length").distinct())
 
 
-def proximity_matches(index: DataFrame, lookups: DataFrame, slop: int) -> DataFrame:
-    """``doc_id, phrase_id, start`` where the rarest words of a phrase stand as in the phrase,
-    but for up to ``slop`` words more or less between them. ``start`` follows the rarest."""
-    starts = _starts(index, lookups)
-    others = starts.where("rank > 0").select("doc_id", "phrase_id", "rank", F.col("start").alias("other"))
-    near = (starts.where("rank = 0").drop("rank").join(others, ["doc_id", "phrase_id"], "left")
-            .where((F.col("length") == 1) | (F.abs(F.col("other") - F.col("start")) <= slop)))
-    return (near.groupBy("doc_id", "phrase_id", "start", "length").agg(F.count_distinct("rank").alias("lists"))
-            .where(F.col("lists") == _lists() - 1).select("doc_id", "phrase_id", "start"))
+def proximity_matches(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``doc_id, phrase_id, start, length, exact`` wherever a phrase of ``phrases`` (phrase_id,
+    phrase, slop) stands in ``docs`` with up to ``slop`` words put in, left out or replaced
+    between its first and its last word.
+
+    A phrase is cut into one piece more than it may have changes, so one piece is always
+    whole. The index finds the pieces; then all words around them are compared.
+    """
+    sized = phrases.select("phrase_id", "phrase", "slop", F.size("phrase").alias("words"))
+    pieces = F.least(F.col("slop") + 1, F.col("words"))
+    cut = lambda i: F.floor(i * F.col("words") / F.col("pieces")).cast("int")
+    placed = (sized.withColumn("pieces", pieces).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+              .select("phrase_id", "slop", "words", cut(F.col("i")).alias("place"), cut(F.col("i") + 1).alias("end"),
+                      F.slice("phrase", cut(F.col("i")) + 1, cut(F.col("i") + 1) - cut(F.col("i"))).alias("phrase")))
+    numbered = number_phrases(placed)
+    whole = phrase_matches(docs, numbered, *build_index(docs, numbered))
+    piece_of = placed.join(numbered.select(F.col("phrase_id").alias("piece_id"), "phrase"), "phrase").drop("phrase")
+    # Words more (or less, below 0) before and after the piece than the phrase has there.
+    changes = F.sequence(-F.col("slop"), F.col("slop"))
+    spots = (whole.select("doc_id", F.col("phrase_id").alias("piece_id"), F.col("start").alias("at"))
+             .join(checked_broadcast(saved(piece_of, "phrase-pieces"), MAX_BROADCAST_ROWS), "piece_id")
+             .withColumn("before", F.explode(changes)).withColumn("after", F.explode(changes))
+             .where("abs(before) + abs(after) <= slop AND (place > 0 OR before = 0) AND (end < words OR after = 0)")
+             .select("doc_id", "phrase_id", (F.col("at") - F.col("place") - F.col("before")).alias("start"),
+                     (F.col("words") + F.col("before") + F.col("after")).alias("length"))
+             .where("start >= 0 AND length > 0").distinct())
+    spots = saved(spots, "phrase-spots")
+    ids = checked_broadcast(spots.select("doc_id").distinct(), MAX_BROADCAST_ROWS)
+    texts = docs.join(ids, "doc_id", "left_semi").select("doc_id", words_of(F.col("text")).alias("text_words"))
+    there = F.transform(F.slice("text_words", F.col("start") + 1, F.col("length")), fold_case)
+    # Each word becomes one character, its first place in the phrase, to count changed words.
+    code = lambda words: F.array_join(F.transform(words, lambda w: F.char(F.lit(48) + F.array_position("phrase", w))), "")
+    compared = (texts.join(spots, "doc_id").select("doc_id", "phrase_id", "start", "length", there.alias("there"))
+                .join(checked_broadcast(sized, MAX_BROADCAST_ROWS), "phrase_id")
+                .where((F.size("there") == F.col("length")) & (F.get("there", F.lit(0)) == F.get("phrase", F.lit(0)))
+                       & (F.element_at("there", -1) == F.element_at("phrase", -1))))
+    return (compared.where(F.levenshtein(code(F.col("there")), code(F.col("phrase"))) <= F.col("slop"))
+            .select("doc_id", "phrase_id", "start", "length", (F.col("there") == F.col("phrase")).alias("exact")).distinct())
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): ``doc_id, n_words, n_hit, item_ids``.
+    """Per row of ``docs`` (doc_id, text): ``doc_id, n_words, n_hit, item_ids, n_near, near_ids``.
 
     ``n_hit`` counts the words inside any occurrence of a phrase of ``items`` (item_id,
-    text), ``item_ids`` are the items with such phrases, sorted as text. NULL and empty
-    texts have no words, on either side. Items without item_id count as hits but are not
-    listed. Rows without doc_id are not searched; rows that repeat one share what is found
-    in any of them. An empty table on either side finds nothing.
+    text), ``item_ids`` are the items with such phrases, sorted as text. ``n_near`` and
+    ``near_ids`` also take in full-length phrases with a word put in, left out or replaced.
+    NULL and empty texts have no words, on either side. Items without item_id count as hits
+    but are not listed. Rows without doc_id are not searched; rows that repeat one share what
+    is found in any of them. An empty table on either side finds nothing.
     """
     docs = docs.select("doc_id", "text")
     phrases = saved(phrases_of(items), "phrases")
     numbered = number_phrases(phrases)
-    index, lookups = build_index(docs, numbered)
-    hits = saved(phrase_matches(docs, numbered, index, lookups), "phrase-hits")
+    slop = F.when(F.col("length") < PHRASE_WORDS, 0).otherwise(SLOP)
+    hits = saved(proximity_matches(docs, numbered.withColumn("slop", slop)), "phrase-hits")
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     nothing = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
-    covered = F.aggregate("spans", nothing, lambda a, s: F.struct(
+    covered = lambda spans: F.aggregate(spans, nothing, lambda a, s: F.struct(
         F.greatest(a["end"], s["end"]).alias("end"),
-        (a["n"] + F.greatest(s["end"] - F.greatest(a["end"], s["start"]), F.lit(0))).alias("n")))
-    per_doc = (hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("spans"))
-               .select("doc_id", covered["n"].cast("long").alias("n_hit")))
-    items_of = phrases.join(numbered, "phrase").select("phrase_id", "item_id")
-    listed = (hits.select("doc_id", "phrase_id").distinct().join(items_of, "phrase_id").groupBy("doc_id")
-              .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
+        (a["n"] + F.greatest(s["end"] - F.greatest(a["end"], s["start"]), F.lit(0))).alias("n")))["n"].cast("long")
+    exact = lambda value: F.when(F.col("exact"), value)
+    per_doc = (hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(exact(span))).alias("spans"),
+                                          F.sort_array(F.collect_set(span)).alias("near_spans"))
+               .select("doc_id", covered("spans").alias("n_hit"), covered("near_spans").alias("n_near")))
+    items_of = phrases.join(numbered, "phrase").select("phrase_id", F.col("item_id").cast("string").alias("item_id"))
+    listed = (hits.groupBy("doc_id", "phrase_id").agg(F.max("exact").alias("exact")).join(items_of, "phrase_id")
+              .groupBy("doc_id").agg(F.sort_array(F.collect_set(exact(F.col("item_id")))).alias("item_ids"),
+                                     F.sort_array(F.collect_set("item_id")).alias("near_ids")))
+    none = F.array().cast("array<string>")
     return (docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
             .join(per_doc.join(listed, "doc_id"), "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-                    F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))
+                    F.coalesce("item_ids", none).alias("item_ids"), F.coalesce("n_near", F.lit(0)).alias("n_near"),
+                    F.coalesce("near_ids", none).alias("near_ids")))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the rows that contain a phrase of ``items``, each judged by its own text."""
+    """``docs`` without the rows that contain a phrase of ``items``, also with a
+    word put in, left out or replaced. Each is judged by its own text.
+    """
     rows = numbered_rows(docs)
-    return without(rows, benchmark_overlap(row_texts(rows), items).where("n_hit > 0"))
+    return without(rows, benchmark_overlap(row_texts(rows), items).where("n_near > 0"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,4 +184,5 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = benchmark_overlap(documents(spark, folder), read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"))
+                        (F.col("n_hit") > 0).alias("contaminated"), "n_near",
+                        F.size("near_ids").cast("long").alias("n_near_items"))

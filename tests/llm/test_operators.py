@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from incidentgrid.llm import (decontamination, near_duplicates, packing, personal_data, quality_rules,
@@ -92,11 +93,26 @@ def test_proximity_allows_words_between(spark):
                                  "doc_id long, text string")
     phrases = decontamination.number_phrases(decontamination.phrases_of(
         spark.createDataFrame([(1, "rare seldom")], ITEMS)))
-    index, lookups = decontamination.build_index(docs, phrases)
-    near = lambda slop: {r.doc_id for r in decontamination.proximity_matches(index, lookups, slop).collect()}
+    near = lambda slop: {r.doc_id for r in decontamination.proximity_matches(
+        docs, phrases.withColumn("slop", F.lit(slop))).collect()}
     assert near(0) == {2} and near(2) == {1, 2} and near(5) == {1, 2, 3}
 
 
+def test_changed_benchmark_passages_are_found(spark):
+    words = [f"w{i}" for i in range(30)]
+    put_in = [w for i, w in enumerate(words) for w in ([w, "new"] if i % 8 == 4 else [w])]
+    left_out = [w for i, w in enumerate(words) if i % 8 != 4]
+    replaced = ["new" if i % 8 == 4 else w.upper() for i, w in enumerate(words)]
+    rare_only = ["w3" if i == 3 else "w4" if i == 4 else "other" for i in range(30)]
+    texts = [words, put_in, left_out, replaced, rare_only, words[:5] + ["a", "b"] + words[5:10], words[9::-1]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], ITEMS)
+    found = {r.doc_id: r for r in decontamination.benchmark_overlap(docs, items).collect()}
+    assert [found[i].n_hit for i in range(7)] == [30, 0, 0, 0, 0, 0, 0]
+    assert [found[i].near_ids for i in range(7)] == [["7"]] * 4 + [[]] * 3
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {4, 5, 6}
+
+
 def test_statistics_equal_plain_counts(docs, texts):
     for r in quality_rules.text_statistics(docs).collect():
         text = texts[r.doc_id] or ""
