@@ -36,7 +36,7 @@ _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
 _LOOSE = {
-    "secret": re.compile(r"(?<![\w/+-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[\w+-]{16,128}(?![\w/+-])", re.ASCII),
+    "secret": re.compile(r"(?<![\w/+-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[\w+-]{16,}+(?![\w/+-])", re.ASCII),
     "identity": re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", re.ASCII),
     "phone": re.compile(r"(?<![\w+-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])", re.ASCII),
 }

@@ -207,6 +207,12 @@ def test_secrets_are_learned_and_masked(spark):
     assert masked[99].text is None
 
 
+@pytest.mark.parametrize("length", [16, 128, 129, 5000])
+def test_secrets_of_any_length_are_candidates(length):
+    token = ("a1B2c3D4e5" * 500)[:length]  # invented
+    assert [c[:3] for c in personal_data.candidates(f'token = "{token}"', [])] == [(9, "secret", 9 + length)]
+
+
 def test_trust_follows_links_and_distrust_runs_against_them(spark):
     pages = [(1, "http://bad.net/x", None), (2, "http://fan.info/", '<a href="http://bad.net/x">b</a>'),
              (3, "http://good.org/fr/a", '<a class=x href="//friend.info/q">f</a>'), (4, "http://friend.info/", ""),
