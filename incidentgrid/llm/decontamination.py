@@ -50,17 +50,23 @@ def number_phrases(phrases: DataFrame) -> DataFrame:
 
 
 def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``term, doc_id, position`` wherever a word of ``terms`` stands in ``docs``."""
-    words = (docs.where("doc_id is not null")
-             .select("doc_id", F.posexplode(words_of(F.col("text"))).alias("position", "word"))
-             .select("doc_id", "position", fold_case(F.col("word")).alias("term")))
+    """``term, doc_id, position, next`` (hash of the next word) wherever a word of ``terms``
+    stands in ``docs``."""
+    pairs = F.arrays_zip("words", F.slice("words", F.lit(2), F.size("words"))).cast("array<struct<word:string,next:string>>")
+    words = (docs.where("doc_id is not null").select("doc_id", words_of(F.col("text")).alias("words"))
+             .select("doc_id", F.posexplode(pairs).alias("position", "pair"))
+             .select("doc_id", "position", fold_case(F.col("pair.word")).alias("term"),
+                     F.xxhash64(fold_case(F.col("pair.next"))).alias("next")))
     return words.join(checked_broadcast(terms, MAX_BROADCAST_ROWS), "term")
 
 
 def build_index(docs: DataFrame, phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored postings for numbered ``phrases``, and what to look up for each: ``phrase_id,
-    length, term, place, rank`` (rank 0 is the rarest word in ``docs``)."""
-    places = phrases.select("phrase_id", "length", F.posexplode("phrase").alias("place", "term"))
+    length, term, place, after, rank`` (``after`` is the hash of the phrase's next word, if it has
+    one; rank 0 is the rarest word in ``docs``)."""
+    places = phrases.select("phrase_id", "length", "phrase", F.posexplode("phrase").alias("place", "term"))
+    after = F.when(F.col("place") + 1 < F.col("length"), F.xxhash64(F.get("phrase", F.col("place") + 1)))
+    places = places.withColumn("after", after).drop("phrase")
     terms = saved(places.select("term").distinct(), "phrase-terms")
     counts = saved(_postings(docs, terms).groupBy("term").count(), "term-counts")
     rarest_first = Window.partitionBy("phrase_id").orderBy(F.coalesce("count", F.lit(0)), "term", "place")
@@ -72,8 +78,8 @@ def build_index(docs: DataFrame, phrases: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def _starts(index: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Where each phrase would start for each posting of its looked-up words."""
-    return (index.join(checked_broadcast(lookups, MAX_BROADCAST_ROWS), "term")
+    """Where each phrase would start for each posting of its looked-up words that the right word follows."""
+    return (index.join(checked_broadcast(lookups, MAX_BROADCAST_ROWS), "term").where("after IS NULL OR after = next")
             .select("doc_id", "phrase_id", "length", "rank", (F.col("position") - F.col("place")).alias("start")))
 
 
