@@ -17,12 +17,14 @@ from itertools import chain, filterfalse, islice
 import numpy as np
 from tokenizers import Tokenizer
 
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Not İ: in lower case it ends with a mark, which belongs to what follows.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 # Before a lone space or line feed between visible characters; before a comma or
 # full stop that ends a word.
 _CUT = re.compile(f"(?<=[!-~{_LETTERS}])(?=[ \\n][!-~{_LETTERS}])|(?<=[{_LETTERS}])(?=[,.])")
-_STOP_AFTER_MARK = re.compile(r"[\W_][,.]")
+_STOP_AFTER_MARK = re.compile(f"[,.](?<![0-9{_LETTERS}Α-ΡΣ-Ωα-ωА-яぁ-ゖァ-ヺ一-龥가-힣][,.])")
 _PLAIN = re.compile(f" [{_LETTERS}]+")
+_SPECIAL = "<|"  # how strings of special tokens begin
 MAX_REMEMBERED = 600_000  # pieces; about 100 MB
 _LONGEST = 40  # characters of a piece that is remembered
 _AT_ONCE = 64  # plain words that are encoded as one text
@@ -32,8 +34,10 @@ def cut(text: str | None) -> list[str]:
     """``text`` in pieces with ids of their own."""
     if not text:
         return []
-    # Only lone spaces and line feeds, and stops only after letters or digits: cut at all.
-    if (len(text.split()) == text.count(" ") + text.count("\n") + 1
+    if _SPECIAL in text:
+        return [text]
+    # Words lie between lone spaces and line feeds, and stops follow letters or digits: cut at all.
+    if (text.replace("\n", " ").split(" ") == text.split()
             and "\0" not in text and not _STOP_AFTER_MARK.search(text)):
         return (text.replace(" ", "\0 ").replace("\n", "\0\n").replace(",", "\0,").replace(".", "\0.")
                 .split("\0"))
@@ -41,11 +45,15 @@ def cut(text: str | None) -> list[str]:
 
 
 class RememberingEncoder:
-    """Encodes texts to ids as little-endian unsigned 32-bit bytes."""
+    """Encodes texts to ids as little-endian unsigned 32-bit bytes.
 
-    def __init__(self, path: str):
+    The string of a special token gets the token's id, or with ``plain_specials`` the ids
+    of ordinary text.
+    """
+
+    def __init__(self, path: str, plain_specials: bool = False):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        self._tokenizer.encode_special_tokens = plain_specials
         self._known: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> None:
@@ -82,7 +90,7 @@ class RememberingEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> RememberingEncoder:
+def encoder(path: str, plain_specials: bool = False) -> RememberingEncoder:
     """The process-wide encoder of a tokenizer file (each Python worker loads it once)."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return RememberingEncoder(path)
+    return RememberingEncoder(path, plain_specials)

@@ -29,7 +29,6 @@ def tokenizer_file(name):
 
 def token_ids(name, texts, end):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [end] for i, t in texts.items()}
 
 
