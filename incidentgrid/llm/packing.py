@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentgrid.llm.hashing import text_slices
-from incidentgrid.llm.tables import documents, saved
+from incidentgrid.llm.tables import checked_broadcast, documents, saved
 from incidentgrid.llm.tokenizing import encoder
 
+MAX_BROADCAST_RANKS = 1_000_000
 _PIECE = "file int, doc_id long, piece int, start long, length long, ids_crc32 long, rank long"
 
 
@@ -136,7 +137,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     places = _places(plan_bins(counts, capacity))
     order = Window.partitionBy("length").orderBy("file")
     earlier = per_file.select("file", "length", (F.sum("n").over(order) - F.col("n")).alias("earlier"))
-    ranked = (pieces.join(earlier, ["file", "length"])
+    # A row per file and length, so the ids themselves are not shuffled.
+    ranked = (pieces.join(checked_broadcast(saved(earlier, "piece-ranks"), MAX_BROADCAST_RANKS), ["file", "length"])
               .withColumn("rank", F.col("rank") + F.col("earlier")).drop("file", "earlier"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -231,11 +231,19 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     return masked
 
 
-def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
-    found = personal_spans(documents(spark, folder))
+def described_spans(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: how many spans of each base kind and of all kinds it has, and a
+    list of them (``kind:start:end``)."""
+    found = personal_spans(docs)
     n = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    place = lambda s: F.struct(s["start"], F.array_position(F.lit([*BASE_KINDS, *ADDED_KINDS]), s["kind"]), s["kind"], s["end"])
+    spans = F.array_sort(F.transform(F.concat("base", "added"), place))  # by start, then kind as listed
     return found.select("doc_id", *[n(kind) for kind in BASE_KINDS], F.sha2(listed("base"), 256).alias("base_sha256"),
-                        listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
+                        listed(spans).alias("spans"), F.size(spans).cast("long").alias("n_spans"))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    return described_spans(documents(spark, folder))

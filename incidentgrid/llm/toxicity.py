@@ -28,18 +28,21 @@ from incidentgrid.llm.tables import checked_broadcast, documents, saved
 from incidentgrid.sources.landed import read_table
 
 SAMPLE_ROWS = 20_000  # labelled documents that the classifier is fitted on
-MAX_TERMS, MIN_TOXIC_DOCUMENTS = 5_000, 4
-FITTED_TERMS = 300
+MIN_TOXIC_DOCUMENTS = 4  # that hold a term
+FITTED_TERMS = 300  # the most telling ones
 MAX_BROADCAST_LABELS = 2_000_000
 STEM_LETTERS = 5
 _REMEMBERED = 1_000_000
+LONGEST_WORD = 100  # letters, once long repeats are shortened; longer runs are not words
 
 # Letters that a character may stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b",
                "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou"}
 _SIGNS = re.escape("".join(c for c in LOOK_ALIKES if not c.isdigit()))
-_HIDDEN = re.compile(rf"(?=.*[a-z])(?=.*[0-9{_SIGNS}])[a-z0-9{_SIGNS}]{{3,24}}|(?=.*([a-z])\1\1)[a-z]{{3,40}}")
-_SPACED = re.compile(r"(?<!\S)(?:[^\s]([ ._-])(?:[^\s]\1){2,22}[^\s])(?![^\s.,;:?!])")
+_HIDDEN = re.compile(rf"(?=.*[a-z])(?=.*[0-9{_SIGNS}])[a-z0-9{_SIGNS}]{{3,{LONGEST_WORD}}}"
+                     rf"|(?=.*([a-z])\1\1)[a-z]{{3,{LONGEST_WORD}}}")
+_SPACED = re.compile(rf"(?<!\S)(?:[^\s]([ ._-])(?:[^\s]\1){{2,{LONGEST_WORD - 2}}}[^\s])(?![^\s.,;:?!])")
+_LONG_REPEAT = re.compile(r"(.)\1{3,}")
 _AFTER = ".,;:?!\"'()[]{}<>|*#%&$-_=/\\"
 _BEFORE = _AFTER.replace("$", "")  # "$" may stand for a first letter
 _REPEAT_COST, _SWAP_COST = 1.0, 1.5  # negative log chances in the channel
@@ -100,7 +103,7 @@ class Reader:
 
     def plain(self, word: str) -> str:
         """``word`` without punctuation around it, restored if it looks hidden."""
-        bare = word.rstrip(_AFTER).lstrip(_BEFORE)
+        bare = _LONG_REPEAT.sub(r"\1\1\1", word.rstrip(_AFTER).lstrip(_BEFORE))
         return self.restored(bare) if _HIDDEN.fullmatch(bare) else bare
 
     def words(self, text: str | None) -> set[str]:
@@ -118,19 +121,37 @@ def _stems(words: set[str]) -> list[str]:
     return [f"{stem}-" for stem, n in counts.items() if 100 * n >= len(words)]
 
 
-def _toxic_terms(model: np.ndarray):
+def _count_terms(model: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(model)
         for part in text_slices(batches):
-            terms: list[str] = []
-            for text in part.column("text").to_pylist():
+            counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
+            for label, text in zip(part.column("label").to_pylist(), part.column("text").to_pylist()):
                 words = {reader.plain(w) for w in reader.words(text)}
-                terms += [w for w in words if 0 < len(w) <= 40] + _stems(words)
-            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string())], names=["term"])
+                counts[label].update([w for w in words if 0 < len(w) <= LONGEST_WORD] + _stems(words))
+            for label, own in counts.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own.keys(), pa.string()), pa.array([label] * len(own), pa.int32()),
+                     pa.array(own.values(), pa.int64())], names=["term", "label", "n"])
 
     return run
 
 
+def telling_terms(labelled: DataFrame, model: np.ndarray) -> list[str]:
+    """The terms that tell toxic texts best from others, over all rows of ``labelled``
+    (label, text)."""
+    rows = labelled.groupBy("label").count().collect()
+    toxic, total = sum(r["count"] for r in rows if r.label), sum(r["count"] for r in rows)
+    if not 0 < toxic < total:
+        return []
+    counted = (labelled.mapInArrow(_count_terms(model), "term string, label int, n long").groupBy("term")
+               .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("toxic"))
+               .where(F.col("toxic") >= MIN_TOXIC_DOCUMENTS))
+    rate = F.col("n") / total
+    telling = F.pow(F.col("toxic") - toxic * rate, 2) / (toxic * rate * (1 - rate) + 1)
+    return [r.term for r in counted.orderBy(telling.desc(), "term").limit(FITTED_TERMS).collect()]
+
+
 class TermFinder:
     """Numbers of the terms that a text contains; remembers which words have none."""
 
@@ -169,23 +190,14 @@ def _with_terms(terms: list[str], model: np.ndarray, columns: list[str]):
     return run
 
 
-def fit_terms(rows: list[tuple[int, list[int]]], n_terms: int) -> tuple[dict[int, float], float]:
-    """Weights of the most telling terms and the intercept of a logistic model."""
+def fit_terms(rows: list[tuple[int, list[int]]], n_terms: int) -> tuple[list[float], float]:
+    """Weights of the terms and the intercept of a logistic model."""
     toxic = np.array([label for label, _ in rows], float)
     if not 0 < toxic.sum() < len(toxic):
-        return {}, float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)))
-    row = np.repeat(np.arange(len(rows)), [len(terms) for _, terms in rows])
-    term = np.array([t for _, terms in rows for t in terms], np.int64)
-    yes = np.bincount(term, toxic[row], n_terms)
-    no = np.bincount(term, minlength=n_terms) - yes
-    rate, expected = (yes + no) / len(rows), toxic.sum() * (yes + no) / len(rows)
-    telling = (yes - expected) ** 2 / (expected * (1 - rate) + 1)
-    chosen = np.argsort(-telling, kind="stable")[:FITTED_TERMS]
-    x = np.zeros((len(rows), len(chosen) + 1), np.float32)
-    place = np.full(n_terms, -1)
-    place[chosen] = np.arange(len(chosen))
-    inside = place[term] >= 0
-    x[row[inside], place[term[inside]]] = 1
+        return [0.0] * n_terms, float(np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)))
+    x = np.zeros((len(rows), n_terms + 1), np.float32)
+    for row, (_, terms) in zip(x, rows):
+        row[terms] = 1
     x[:, -1] = 1
     weights, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], 1.0)
     ridge[-1] = 1e-6
@@ -193,14 +205,14 @@ def fit_terms(rows: list[tuple[int, list[int]]], n_terms: int) -> tuple[dict[int
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge)
         weights += np.linalg.solve(curve, x.T @ (toxic - p) - ridge * weights)
-    return {int(t): float(w) for t, w in zip(chosen, weights)}, float(weights[-1])
+    return weights[:-1].tolist(), float(weights[-1])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``doc_id, score``, from 0 to 1.
 
-    ``labels`` (doc_id, toxic 0 or 1) are what the model learns from: words of all toxic
-    ones, and the fit on up to ``SAMPLE_ROWS`` of all. The score comes from the text alone.
+    ``labels`` (doc_id, toxic 0 or 1) are what the model learns from: all of them choose the
+    terms, and up to ``SAMPLE_ROWS`` of them the terms' weights. The score comes from the text alone.
     NULL and empty texts get the score of a text without telling words; without labels every
     text gets 0.5. Rows without doc_id or with a repeated one are scored like any other. An
     empty table gives an empty result.
@@ -209,14 +221,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = character_model(docs)
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").alias("label"))
     labelled = docs.join(checked_broadcast(labels, MAX_BROADCAST_LABELS), "doc_id")
-    counted = (labelled.where("label = 1").select("text").mapInArrow(_toxic_terms(model), "term string")
-               .groupBy("term").count().where(F.col("count") >= MIN_TOXIC_DOCUMENTS))
-    terms = [r.term for r in counted.orderBy(F.desc("count"), "term").limit(MAX_TERMS).collect()]
+    terms = telling_terms(labelled.select("label", "text"), model)
     sample = labels.orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS)
     rows = (docs.join(F.broadcast(saved(sample, "sampled-labels")), "doc_id").select("label", "text")
             .mapInArrow(_with_terms(terms, model, ["label"]), "label int, terms array<int>").collect())
-    weights, intercept = fit_terms([(r.label, r.terms) for r in rows], max(1, len(terms)))
-    kept = [(terms[t], w) for t, w in weights.items() if abs(w) > 0.05]
+    weights, intercept = fit_terms([(r.label, r.terms) for r in rows], len(terms))
+    kept = [(term, w) for term, w in zip(terms, weights) if abs(w) > 0.05]
     value = F.array(*[F.lit(w) for _, w in kept]) if kept else F.array(F.lit(0.0))
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _with_terms([term for term, _ in kept], model, ["doc_id"]), "doc_id long, terms array<int>")

@@ -242,3 +242,32 @@ def test_hidden_insults_are_restored_and_scored(spark):
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
     assert min(score[i] for i in (1000, 1001, 1002)) > 0.5 > max(score[i] for i in (1003, 1004))
+
+
+def test_spans_are_listed_by_start_then_kind(spark):
+    # Invented addresses and numbers: a card number that also begins an e-mail address.
+    docs = spark.createDataFrame([(1, "4111111111111111@example.com 1.2.3.4")], "doc_id long, text string")
+    row = personal_data.described_spans(docs).first()
+    assert row.spans == "email:0:28,card:0:16,ip:29:36" and (row.n_spans, row.n_email, row.n_card) == (3, 1, 1)
+
+
+def test_a_rare_telling_word_counts_beside_thousands_of_common_ones(spark):
+    # Invented insult and labels: every text has the same 6,000 words, few toxic ones the insult.
+    common = " ".join(f"word{i}" for i in range(6_000))
+    rows = [(i, common + (" blorftwit" if i < 6 else " insultive" if i < 20 else "")) for i in range(60)]
+    docs = spark.createDataFrame(rows + [(99, "you blorftwit"), (98, "you")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(60)], "doc_id long, toxic int")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert score[99] > 0.5 > score[98]
+
+
+@pytest.mark.parametrize("word", ["idi" + 45 * "o" + "t", "1" + "d" * 200 + "10t", " ".join("i" * 30 + "diot")])
+def test_long_hidden_words_are_restored(word):
+    # A model of one invented text in which the hidden word is common.
+    text = "\n\n" + " ".join(["idiot and others"] * 500) + "\n\n"
+    symbols = [0 if c <= " " else ord(c) - 96 for c in text]
+    counts = np.full((28, 28, 28), 0.01)
+    for a, b, c in zip(symbols, symbols[1:], symbols[2:]):
+        counts[a, b, c] += 1
+    reader = toxicity.Reader(-np.log(counts / counts.sum(2, keepdims=True)))
+    assert "idiot" in {reader.plain(w) for w in reader.words(f"you {word} there")}
