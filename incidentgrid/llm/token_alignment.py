@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,11 +30,11 @@ from pyspark.sql import functions as F
 from incidentgrid.llm.hashing import text_slices
 from incidentgrid.llm.tables import documents, saved
 from incidentgrid.llm.token_planes import compress_planes, expand_planes
-from incidentgrid.llm.tokenizing import encoder
+from incidentgrid.llm.tokenizing import PieceMemory, cut, encoder
 
 CHUNK_LINKS = 2_000_000
 FIRST_ENDS, SECOND_ENDS, BOTH_END = 1, 2, 3
-_OFFSET = 8  # bytes of an end offset
+_BOTH_END = bytes([BOTH_END])
 _CHUNK = ("chunk long, doc_ids array<long>, n_links array<long>, pairs array<long>, n_documents array<long>, "
           "plane_sizes array<int>, planes binary")
 _RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
@@ -42,31 +44,38 @@ _RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best
 def alignment_steps(first: np.ndarray, second: np.ndarray) -> bytes:
     """Which tokens end after each overlap of a first and a second one, in order: the first
     (1), the second (2) or both (3). Given are their end offsets, ascending, the last equal."""
-    a, b = first.astype(np.int64).tobytes(), second.astype(np.int64).tobytes()
+    a, b = first.astype("<i8").tobytes(), second.astype("<i8").tobytes()
     a_ends, b_ends = memoryview(a).cast("q"), memoryview(b).cast("q")
-    steps, at, shift = bytearray(), 0, 0  # in bytes of the end arrays
-    while at < len(a):
-        start, probe = at, _OFFSET
-        while at < len(a) and a[at:at + probe] == b[at + shift:at + shift + probe]:
-            at += probe
-            probe *= 2
-        while probe > _OFFSET:
-            probe //= 2
-            if a[at:at + probe] == b[at + shift:at + shift + probe]:
-                at += probe
-        at = min(at, len(a))
-        steps += b"\3" * ((at - start) // _OFFSET)
-        if at < len(a):
-            i, j = at // _OFFSET, (at + shift) // _OFFSET
-            while (end := a_ends[i]) != (other := b_ends[j]):
-                if end < other:
-                    steps.append(FIRST_ENDS)
-                    i += 1
-                else:
-                    steps.append(SECOND_ENDS)
-                    j += 1
-            steps.append(BOTH_END)
-            at, shift = (i + 1) * _OFFSET, (j - i) * _OFFSET
+    steps, n, i, shift = bytearray(), len(a_ends), 0, 0
+    while i < n:
+        if a_ends[i] == b_ends[i + shift]:
+            start, reach = i, 4
+            i += 1
+            while i < n:
+                own, other = a[8 * i:8 * (i + reach)], b[8 * (i + shift):8 * (i + shift + reach)]
+                if own != other:  # the lowest bit that differs lies in the first end that does
+                    differing = int.from_bytes(own, "little") ^ int.from_bytes(other, "little")
+                    i += (differing & -differing).bit_length() - 1 >> 6
+                    break
+                i += reach
+                reach *= 2
+            i = min(i, n)
+            steps += _BOTH_END * (i - start)
+            if i == n:
+                break
+        end, j = a_ends[i], i + shift
+        other = b_ends[j]
+        while end != other:
+            if end < other:
+                steps.append(FIRST_ENDS)
+                i += 1
+                end = a_ends[i]
+            else:
+                steps.append(SECOND_ENDS)
+                j += 1
+                other = b_ends[j]
+        steps.append(BOTH_END)
+        i, shift = i + 1, j - i
     return bytes(steps)
 
 
@@ -85,42 +94,68 @@ def _byte_level_tokens(path: str) -> list[bytes]:
     return tokens
 
 
+class PieceEncoder(PieceMemory):
+    """A sentencepiece model with a memory. Texts start with the space that the model puts
+    before them.
+
+    No piece of the vocabulary goes on where ``cut`` cuts (``SPLIT``), so merges never do.
+    """
+
+    SPLIT = re.compile(r"[^▁]▁|.\n|[^\W_²³¹][,.]")
+
+    def __init__(self, path: str):
+        super().__init__()
+        self._model = sentencepiece.SentencePieceProcessor(model_file=path)
+        pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
+        self.tokens = [bytes([int(piece[3:5], 16)]) if self._model.is_byte(i)
+                       else b"" if self._model.is_control(i) else piece.replace("▁", " ").encode()
+                       for i, piece in enumerate(pieces)]
+        if any(self.SPLIT.search(piece) for piece in pieces):
+            raise ValueError(f"{path} has pieces that span words")
+
+    def _learn(self, pieces: set[str]) -> None:
+        # After a letter, a piece has the ids that it has in a text; the letter is one id.
+        encoded = self._model.encode([f"a{piece}" for piece in pieces], num_threads=1)
+        self._known.update((piece, array("I", ids[1:]).tobytes()) for piece, ids in zip(pieces, encoded))
+
+
 @lru_cache(maxsize=2)
-def _pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes]]:
-    """A sentencepiece model and the bytes of each of its ids."""
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    return model, [bytes([int(piece[3:5], 16)]) if model.is_byte(i)
-                   else b"" if model.is_control(i) else piece.replace("▁", " ").encode()
-                   for i, piece in enumerate(pieces)]
+def piece_encoder(path: str) -> PieceEncoder:
+    """The process-wide encoder of a sentencepiece model."""
+    return PieceEncoder(path)
 
 
 def _chunks(byte_level_file: str, piece_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_tokens, (model, second_tokens) = _byte_level_tokens(byte_level_file), _pieces(piece_file)
-        first_sizes = np.array([len(t) for t in first_tokens])
+        first_encoder, second_encoder = encoder(byte_level_file, plain_specials=True), piece_encoder(piece_file)
+        second_tokens = second_encoder.tokens
+        first_sizes = np.array([len(t) for t in _byte_level_tokens(byte_level_file)])
         second_sizes = np.array([len(t) for t in second_tokens])
         nothing = np.empty(0, np.int64), b""
 
-        def links(text: bytes, first: np.ndarray, second: list[int]) -> tuple[np.ndarray, bytes]:
+        def links(text: bytes, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, bytes]:
             """The id pair of each link (the first id in the high half), and the steps."""
-            if (b"".join(map(first_tokens.__getitem__, first.tolist())) != text
-                    or b"".join(map(second_tokens.__getitem__, second)) != text):
+            first_ends, second_ends = np.cumsum(first_sizes[first]), np.cumsum(second_sizes[second])
+            # Byte-level tokens change no byte, but a piece may stand for another text.
+            if (first_ends[-1] != len(text) or second_ends[-1] != len(text)
+                    or b"".join(map(second_tokens.__getitem__, second.tolist())) != text):
                 return nothing
-            first, second = first.astype(np.int64), np.array(second, np.int64)
-            steps = alignment_steps(np.cumsum(first_sizes[first]), np.cumsum(second_sizes[second]))
+            steps = alignment_steps(first_ends, second_ends)
             ended = np.frombuffer(steps, np.uint8)
             a, b = ended & 1, ended >> 1
-            return first[np.cumsum(a, dtype=np.int64) - a] << 32 | second[np.cumsum(b, dtype=np.int64) - b], steps
+            return (first.astype(np.int64)[np.cumsum(a, dtype=np.int64) - a] << 32
+                    | second[np.cumsum(b, dtype=np.int64) - b], steps)
 
         number, doc_ids, found, held = TaskContext.get().partitionId() << 32, [], [], 0
         for part in text_slices(batches):
             texts = [" " + text if text else "" for text in part.column("text").to_pylist()]
-            encoded = encoder(byte_level_file, plain_specials=True).encode(texts)
-            pieces = model.encode([text[1:] for text in texts], num_threads=1)
-            for doc_id, text, first, second in zip(part.column("doc_id").to_pylist(), texts, encoded, pieces):
+            pieces = [cut(text) for text in texts]
+            for doc_id, text, first, second in zip(
+                    part.column("doc_id").to_pylist(), texts, first_encoder.encode_cut(pieces),
+                    second_encoder.encode_cut(pieces)):
                 doc_ids.append(doc_id)
-                found.append(links(text.encode(), np.frombuffer(first, "<u4"), second) if text else nothing)
+                found.append(links(text.encode(), np.frombuffer(first, "<u4"), np.frombuffer(second, "<u4"))
+                             if text else nothing)
                 held += len(found[-1][1])
                 if held >= CHUNK_LINKS:
                     yield _chunk(number, doc_ids, found)

@@ -36,27 +36,63 @@ def cut(text: str | None) -> list[str]:
         return []
     if _SPECIAL in text:
         return [text]
+    parts = text.replace("\n", " ").split(" ")
+    if not parts[0]:  # a space or line feed before the first word
+        del parts[0]
     # Words lie between lone spaces and line feeds, and stops follow letters or digits: cut at all.
-    if (text.replace("\n", " ").split(" ") == text.split()
+    if (parts == text.split()
             and "\0" not in text and not _STOP_AFTER_MARK.search(text)):
         return (text.replace(" ", "\0 ").replace("\n", "\0\n").replace(",", "\0,").replace(".", "\0.")
                 .split("\0"))
     return _CUT.split(text)
 
 
-class RememberingEncoder:
-    """Encodes texts to ids as little-endian unsigned 32-bit bytes.
+class PieceMemory:
+    """Encodes texts to ids as little-endian unsigned 32-bit bytes, piece by piece."""
+
+    def __init__(self):
+        self._known: dict[str, bytes] = {}
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Put the ids of ``pieces`` into ``_known``."""
+        raise NotImplementedError
+
+    def encode_cut(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of texts that ``cut`` has cut."""
+        if len(self._known) > MAX_REMEMBERED:  # the words met first are the frequent ones
+            self._known = dict(islice(self._known.items(), MAX_REMEMBERED // 2))
+        known = self._known
+        new = set(filterfalse(known.__contains__, chain.from_iterable(texts)))
+        self._learn(new)
+        found = [b"".join(map(known.__getitem__, own)) for own in texts]
+        for piece in new:
+            if len(piece) > _LONGEST:
+                del known[piece]
+        return found
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text; NULL and empty texts have none."""
+        return self.encode_cut([cut(text) for text in texts])
+
+
+class RememberingEncoder(PieceMemory):
+    """A tokenizer file with a memory.
 
     The string of a special token gets the token's id, or with ``plain_specials`` the ids
     of ordinary text.
     """
 
     def __init__(self, path: str, plain_specials: bool = False):
+        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = plain_specials
-        self._known: dict[str, bytes] = {}
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
+        plain = [piece for piece in pieces if _PLAIN.fullmatch(piece)]
+        self._learn_plain(plain)
+        self._learn_alone(list(pieces.difference(plain)))
+
+    def _learn_alone(self, pieces: list[str]) -> None:
         encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         self._known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(pieces, encoded))
 
@@ -70,23 +106,7 @@ class RememberingEncoder:
             if len(ends) == len(group):
                 self._known.update(zip(group, map(ids.__getitem__, map(slice, [0, *ends], ends))))
             else:
-                self._learn(group)
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text; NULL and empty texts have none."""
-        pieces = [cut(text) for text in texts]
-        if len(self._known) > MAX_REMEMBERED:  # the words met first are the frequent ones
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED // 2))
-        known = self._known
-        new = set(filterfalse(known.__contains__, chain.from_iterable(pieces)))
-        plain = [piece for piece in new if _PLAIN.fullmatch(piece)]
-        self._learn_plain(plain)
-        self._learn(list(new.difference(plain)))
-        found = [b"".join(map(known.__getitem__, own)) for own in pieces]
-        for piece in new:
-            if len(piece) > _LONGEST:
-                del known[piece]
-        return found
+                self._learn_alone(group)
 
 
 @lru_cache(maxsize=2)
