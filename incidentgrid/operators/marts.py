@@ -17,6 +17,7 @@ NEIGHBORHOOD_KEYS = ["report_month_year", "neighborhood", "offense_category", "o
 ZCTA_KEYS = ["month_start", "zcta", "neighborhood", "offense_category", "offense_type"]
 HOURLY_KEYS = ["occur_hour", "offense_category", "neighborhood", "report_month_year",
                "month_start"]
+ROWS = "offense_rows"
 ZCTA_MART_COLUMNS = ZCTA_KEYS + ACS_COLUMNS + [
     "month_avg_high_temp_c", "month_total_precip_mm", "offense_count"]
 
@@ -26,15 +27,33 @@ def _weight_sum():
     return F.sum(F.coalesce(F.col("offense_count"), F.lit(0))).cast("long").alias("offense_count")
 
 
+def _group_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(_weight_sum(), F.count(F.lit(1)).alias(ROWS))
+
+
+def neighborhood_groups(clean: DataFrame) -> DataFrame:
+    """The neighborhood mart with the number of rows behind each total."""
+    return _group_sums(clean.where(F.col("report_month_year").isNotNull()), NEIGHBORHOOD_KEYS)
+
+
 def neighborhood_mart(clean: DataFrame) -> DataFrame:
     """Weight per report-month label, neighborhood, category and type.
 
     Rows without a label are dropped; NULL keys form their own groups.
     """
-    return (
-        clean.where(F.col("report_month_year").isNotNull())
-        .groupBy(*NEIGHBORHOOD_KEYS).agg(_weight_sum())
-    )
+    return neighborhood_groups(clean).drop(ROWS)
+
+
+def changed_groups(groups: DataFrame, deleted: DataFrame, added: DataFrame) -> DataFrame:
+    """Group sums after some rows were deleted and others added, from the sums of each.
+
+    A group goes with its last row; one whose weights add up to 0 stays.
+    """
+    keys = [c for c in groups.columns if c not in ("offense_count", ROWS)]
+    taken = deleted.select(*keys, *[(-F.col(c)).alias(c) for c in ("offense_count", ROWS)])
+    return (groups.unionByName(taken).unionByName(added).groupBy(*keys)
+            .agg(F.sum("offense_count").alias("offense_count"), F.sum(ROWS).alias(ROWS))
+            .where(F.col(ROWS) > 0))
 
 
 def hourly_rollup(clean: DataFrame) -> DataFrame:
@@ -53,6 +72,20 @@ def hourly_rollup(clean: DataFrame) -> DataFrame:
     )
 
 
+def zcta_groups(assigned: DataFrame) -> DataFrame:
+    """Weight and rows per event month, ZCTA, neighborhood, category and type."""
+    located = (assigned.where(F.col("zcta").isNotNull())
+               .withColumn("month_start", event_month("occur_date", "report_date"))
+               .where(F.col("month_start").isNotNull()))
+    return _group_sums(located, ZCTA_KEYS)
+
+
+def enriched_zcta_mart(groups: DataFrame, acs: DataFrame, weather_monthly: DataFrame) -> DataFrame:
+    """The ZCTA mart from its group sums."""
+    with_acs = attach_nearest_vintage(groups.withColumn("_year", F.year("month_start")), acs, year_col="_year")
+    return monthly_weather_join(with_acs, weather_monthly).select(*ZCTA_MART_COLUMNS)
+
+
 def zcta_mart(assigned: DataFrame, acs: DataFrame, weather_monthly: DataFrame) -> DataFrame:
     """Weight per event month, ZCTA, neighborhood, category and type, with the
     nearest-vintage census measures and the month's weather attached.
@@ -60,15 +93,7 @@ def zcta_mart(assigned: DataFrame, acs: DataFrame, weather_monthly: DataFrame) -
     The lookups depend only on group keys, so the facts are aggregated first and
     the (much smaller) groups are joined, instead of joining every fact row.
     """
-    groups = (
-        assigned.where(F.col("zcta").isNotNull())
-        .withColumn("month_start", event_month("occur_date", "report_date"))
-        .where(F.col("month_start").isNotNull())
-        .groupBy(*ZCTA_KEYS).agg(_weight_sum())
-        .withColumn("_year", F.year("month_start"))
-    )
-    with_acs = attach_nearest_vintage(groups, acs, year_col="_year")
-    return monthly_weather_join(with_acs, weather_monthly).select(*ZCTA_MART_COLUMNS)
+    return enriched_zcta_mart(zcta_groups(assigned), acs, weather_monthly)
 
 
 # ---- reference SQL (DuckDB) -------------------------------------------------------

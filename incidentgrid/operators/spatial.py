@@ -37,6 +37,8 @@ from incidentgrid.session import reliable_checkpoint
 DEFAULT_CELL_DEG = 1.0 / 256
 DEFAULT_BAND_DEG = 1.0 / 4096
 
+LON, LAT = "open_data_lon", "open_data_lat"
+
 _SCALE = float(2 ** 47)
 # Bound on the rounding error of a double orientation determinant, relative to
 # the sum of the magnitudes of its two products (a safe multiple of 3.3e-16).
@@ -114,7 +116,8 @@ CELLS_PER_SIDE = 8
 BANDS_PER_PART = 1024
 
 
-def part_boxes(edges: DataFrame, cell_deg: float, band_deg: float) -> DataFrame:
+def part_boxes(edges: DataFrame, cell_deg: float, band_deg: float,
+               cells_per_side: int = CELLS_PER_SIDE) -> DataFrame:
     """Bounding box, grid level and band height of each polygon part."""
     boxes = edges.groupBy("pid", "zcta").agg(
         F.least(F.min("x1"), F.min("x2")).alias("xmin"),
@@ -124,7 +127,7 @@ def part_boxes(edges: DataFrame, cell_deg: float, band_deg: float) -> DataFrame:
     )
     extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
     return (boxes
-            .withColumn("level", _level(extent, cell_deg, CELLS_PER_SIDE))
+            .withColumn("level", _level(extent, cell_deg, cells_per_side))
             .withColumn("cell", F.lit(cell_deg) * F.pow(F.lit(2.0), F.col("level")))
             .withColumn("band_size", F.lit(band_deg) * F.pow(
                 F.lit(2.0), _level(F.col("ymax") - F.col("ymin"), band_deg, BANDS_PER_PART))))
@@ -209,8 +212,18 @@ def covering_zones(points: DataFrame, boundaries: DataFrame, lon: str = "lon", l
                & (F.col("py") >= F.col("ymin")) & (F.col("py") <= F.col("ymax")))
         .select("px", "py", "pid", "zcta", _cell(F.col("py"), F.col("band_size")).alias("band"))
     )
+    covered = covering_parts(candidates, banded_edges(edges, boxes).drop("zcta"))
+    return covered.select(F.col("px").alias(lon), F.col("py").alias(lat), "zcta")
+
+
+def covering_parts(candidates: DataFrame, banded: DataFrame) -> DataFrame:
+    """The rows (px, py, pid, zcta) of ``candidates`` whose part covers the point.
+
+    ``candidates`` also names the latitude ``band`` of the point in its part, and
+    ``banded`` holds the parts' edges by band.
+    """
     pairs = (
-        candidates.join(banded_edges(edges, boxes).drop("zcta"), ["pid", "band"])
+        candidates.join(banded, ["pid", "band"])
         .where((F.col("py") >= F.col("y1")) & (F.col("py") <= F.col("y2"))
                & (F.col("px") <= F.col("xmax_e")))
         .withColumn("s", orientation_sign(F.col("px"), F.col("py")))
@@ -219,8 +232,8 @@ def covering_zones(points: DataFrame, boundaries: DataFrame, lon: str = "lon", l
         F.max(((F.col("s") == 0) & (F.col("px") >= F.col("xmin_e"))).cast("int")).alias("on_edge"),
         F.sum(((F.col("py") < F.col("y2")) & (F.col("s") > 0)).cast("int")).alias("crossings"),
     )
-    covered = per_part.where((F.col("on_edge") == 1) | (F.col("crossings") % 2 == 1))
-    return covered.select(F.col("px").alias(lon), F.col("py").alias(lat), "zcta")
+    return (per_part.where((F.col("on_edge") == 1) | (F.col("crossings") % 2 == 1))
+            .select("px", "py", "pid", "zcta"))
 
 
 def point_zones(points: DataFrame, boundaries: DataFrame, lon: str = "lon", lat: str = "lat",
@@ -242,21 +255,25 @@ def point_in_polygon_join(offenses: DataFrame, boundaries: DataFrame,
     polygons covering (open_data_lon, open_data_lat), NULL when a coordinate is
     NULL or nothing covers it. ``occur_time`` is dropped.
     """
-    lon, lat = "open_data_lon", "open_data_lat"
-    points = (
-        offenses.select(lon, lat)
-        .where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-        .distinct()
-    )
-    zones = point_zones(points, boundaries, lon=lon, lat=lat,
+    zones = point_zones(located_points(offenses), boundaries, lon=LON, lat=LAT,
                         cell_deg=cell_deg, band_deg=band_deg)
+    return attach_zones(offenses, zones)
+
+
+def located_points(offenses: DataFrame) -> DataFrame:
+    """The distinct locations of ``offenses`` that have both coordinates."""
+    return offenses.select(LON, LAT).where(F.col(LON).isNotNull() & F.col(LAT).isNotNull()).distinct()
+
+
+def attach_zones(offenses: DataFrame, zones: DataFrame) -> DataFrame:
+    """``offenses`` without ``occur_time`` and with the ``zcta`` of their location in ``zones``."""
     keep = [c for c in offenses.columns if c != "occur_time"]
     # Rows without coordinates match nothing; a number of their own spreads them over
     # the join's partitions instead of gathering them under one NULL key.
-    located = F.col(lon).isNotNull() & F.col(lat).isNotNull()
+    located = F.col(LON).isNotNull() & F.col(LAT).isNotNull()
     spread = F.when(located, 0).otherwise(F.pmod(F.xxhash64(*keep), F.lit(4096)) + 1).cast("int")
     return (offenses.select(*keep, spread.alias("_spread"))
-            .join(zones.withColumn("_spread", F.lit(0)), [lon, lat, "_spread"], "left")
+            .join(zones.withColumn("_spread", F.lit(0)), [LON, LAT, "_spread"], "left")
             .select(*keep, "zcta"))
 
 

@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 
 from incidentgrid.operators.filters import NO_FILTER, DashboardFilter
 from incidentgrid.operators.staging import CLEAN_OFFENSE_COLUMNS, clean_boundaries
-from incidentgrid.operators import temporal
+from incidentgrid.operators import staging, temporal
+from incidentgrid.operators.marts import ZCTA_KEYS
 from incidentgrid.plans import dashboard, forecast, measures, near_repeat, quality
-from incidentgrid.plans.pipeline import DEFAULT_LOAD_TIME, LandedPipeline, SourceFilePipeline
+from incidentgrid.plans.pipeline import (
+    DEFAULT_LOAD_TIME,
+    LandedPipeline,
+    RevisedBoundaries,
+    SourceFilePipeline,
+)
 from incidentgrid.plans.refresh import (
     FIRST_VINTAGE,
     NEIGHBORHOOD_MART,
@@ -237,6 +243,38 @@ def incremental_refresh(spark, folder, storage: str | None = None, first_years=r
                                   clean_boundaries(store.read(ZCTA_GEOMETRY)))
 
 
+def mart_delta_refresh(spark, folder, storage: str | None = None, first_years=range(2022, 2026),
+                       reloaded_years=(2025, 2026), loaded_at: dt.datetime = DEFAULT_LOAD_TIME,
+                       reloaded_at: dt.datetime = SECOND_LOAD_TIME):
+    """As ``incremental_refresh``, but the reload changes the published marts by the deleted
+    and added rows alone. Returns the totals of the ZCTA mart that it changed."""
+    store = TableStore(spark, storage) if storage else _store(spark, "everyday")
+    if not store.has(OFFENSES_RAW):
+        Refresh(store, _pipe(spark, folder, loaded_at)).run_all(years=first_years)
+    before = store.read(ZCTA_MART)
+    refresh = Refresh(store, _pipe(spark, folder, reloaded_at))
+    refresh.reference_ingest()
+    refresh.reload_years_into_marts(reloaded_years)
+    return measures.changed_totals(before, store.read(ZCTA_MART), ZCTA_KEYS)
+
+
+def boundary_revision(spark, folder, revised_features, storage: str | None = None):
+    """Replace the stored boundaries by ``revised_features`` (as landed), republish the ZCTA
+    mart, and count the offenses by their ZCTA before and after.
+
+    A storage that is still empty is first filled from ``folder``.
+    """
+    store = TableStore(spark, storage) if storage else _store(spark, "revision")
+    refresh = Refresh(store, _pipe(spark, folder))
+    if not store.has(OFFENSES_RAW):
+        refresh.run_all()
+    clean = staging.clean_offenses(store.read(OFFENSES_RAW))
+    old = refresh.zone_index
+    Refresh(store, RevisedBoundaries(spark, folder, revised_features)).load_geography(force=True)
+    refresh.build_marts_from_store()
+    return measures.moved_offenses(clean, old, refresh.zone_index)
+
+
 def refresh_from_files(spark, folder, storage: str | None = None, loaded_at: dt.datetime = DEFAULT_LOAD_TIME):
     """Load source files as delivered (see ``SourceFilePipeline``) into ``storage``, build
     the marts there and answer the map layer from them."""

@@ -124,6 +124,17 @@ class LandedPipeline:
         return reliable_checkpoint(self.neighborhood_mart)
 
 
+class RevisedBoundaries(LandedPipeline):
+    """The same chain with another edition of the boundary features."""
+
+    def __init__(self, spark: SparkSession, folder: str, features: DataFrame, **settings):
+        super().__init__(spark, folder, **settings)
+        self._features = features
+
+    def table(self, name: str) -> DataFrame:
+        return self._features if name == "zcta_features" else super().table(name)
+
+
 class SourceFilePipeline(LandedPipeline):
     """The same chain over source files as their publishers deliver them.
 

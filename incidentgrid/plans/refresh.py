@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from incidentgrid.functions.calendar import event_month
 from incidentgrid.operators import marts, spatial, staging, temporal
+from incidentgrid.operators.zone_index import ZoneIndex, index_tables
 from incidentgrid.plans.pipeline import LandedPipeline
 from incidentgrid.plans.quality import key_violations
 from incidentgrid.plans.storage import TableStore
+from incidentgrid.session import reliable_checkpoint
 from incidentgrid.sources import payloads as payload_checks
 from incidentgrid.sources.acs import acs_vintages_with_data
 from incidentgrid.sources.offenses import RAW_COLUMNS, current_rows, requested_files, text_columns
@@ -27,10 +29,13 @@ FIRST_VINTAGE = 2022
 OFFENSES_RAW = "offenses_raw"
 ZCTA_GEOMETRY = "zcta_geometry"
 ZCTA_REFERENCE = "zcta_reference"
+ZCTA_CELLS, ZCTA_EDGES = "zcta_index_cells", "zcta_index_edges"
 ACS_ZCTA = "acs_zcta"
 WEATHER_DAILY = "weather_daily"
 NEIGHBORHOOD_MART = "neighborhood_mart"
 ZCTA_MART = "zcta_mart"
+# The marts' group sums, with the number of offense rows behind each.
+NEIGHBORHOOD_GROUPS, ZCTA_GROUPS = "neighborhood_groups", "zcta_groups"
 
 
 class LoadRejected(RuntimeError):
@@ -147,7 +152,8 @@ class Refresh:
         return self.store.replace_partitions(rows, OFFENSES_RAW, label_year_layout(), [str(y) for y in years])
 
     def geography_due(self, force: bool = False) -> bool:
-        return force or self.store.is_empty(ZCTA_GEOMETRY) or self.store.is_empty(ZCTA_REFERENCE)
+        return (force or self.store.is_empty(ZCTA_GEOMETRY) or self.store.is_empty(ZCTA_REFERENCE)
+                or not self.store.has(ZCTA_CELLS))
 
     def validate_geography(self) -> None:
         p = self.pipeline
@@ -167,8 +173,8 @@ class Refresh:
             raise LoadRejected("no valid weather payload")
 
     def load_geography(self, force: bool = False) -> bool:
-        """Write boundaries and interior points together, only when either table
-        is empty or ``force`` is set. Returns whether they were written."""
+        """Write boundaries, their grid index and interior points together, only when a
+        table is missing or ``force`` is set. Returns whether they were written."""
         if not self.geography_due(force):
             return False
         self.validate_geography()
@@ -176,9 +182,16 @@ class Refresh:
         boundaries = require_keys(p.boundaries, ZCTA_GEOMETRY, ["zcta"], ["geom"])
         points = require_keys(p.interior_points, ZCTA_REFERENCE, ["zcta"],
                               ["intpt_lat", "intpt_lon"])
-        self.store.write_together({ZCTA_GEOMETRY: boundaries, ZCTA_REFERENCE: points})
+        cells, edges = index_tables(staging.clean_boundaries(boundaries), band_deg=p.band_deg)
+        self.store.write_together({ZCTA_GEOMETRY: boundaries, ZCTA_REFERENCE: points,
+                                   ZCTA_CELLS: cells, ZCTA_EDGES: edges})
         return True
 
+    @property
+    def zone_index(self) -> ZoneIndex:
+        """The index that was published with the stored boundaries."""
+        return ZoneIndex(self.store.read(ZCTA_CELLS), self.store.read(ZCTA_EDGES))
+
     def sync_census(self, latest: int, force: bool = False,
                     loaded_at: dt.datetime | None = None) -> DataFrame:
         """Load each wanted vintage that is not stored, or all with ``force``, as a unit.
@@ -219,22 +232,66 @@ class Refresh:
 
     def build_marts(self, raw: DataFrame, boundaries: DataFrame, acs: DataFrame,
                     weather_daily: DataFrame) -> DataFrame:
-        """Rebuild both marts in full and publish them; the ZCTA mart is laid out
-        by year of its event month."""
+        """Rebuild both marts in full from the given tables and publish them."""
         clean = staging.clean_offenses(raw)
         assigned = spatial.point_in_polygon_join(clean, staging.clean_boundaries(boundaries),
                                                  cell_deg=self.pipeline.cell_deg,
                                                  band_deg=self.pipeline.band_deg)
-        weather = temporal.monthly_weather(staging.clean_weather(weather_daily))
-        zmart = marts.zcta_mart(assigned, staging.clean_acs(acs), weather)
-        self.store.write_together({NEIGHBORHOOD_MART: marts.neighborhood_mart(clean), ZCTA_MART: zmart},
-                                  {ZCTA_MART: {"year": F.year("month_start")}})
+        self._publish_marts(marts.neighborhood_groups(clean), marts.zcta_groups(assigned), acs, weather_daily)
         return self.mart_totals()
 
+    def _publish_marts(self, neighborhoods: DataFrame, zctas: DataFrame, acs: DataFrame,
+                       weather_daily: DataFrame) -> None:
+        """Publish both marts and their group sums in one commit; the ZCTA mart is laid out
+        by year of its event month."""
+        neighborhoods, zctas = reliable_checkpoint(neighborhoods), reliable_checkpoint(zctas)
+        weather = temporal.monthly_weather(staging.clean_weather(weather_daily))
+        self.store.write_together({
+            NEIGHBORHOOD_GROUPS: neighborhoods, ZCTA_GROUPS: zctas,
+            NEIGHBORHOOD_MART: neighborhoods.drop(marts.ROWS),
+            ZCTA_MART: marts.enriched_zcta_mart(zctas, staging.clean_acs(acs), weather),
+        }, {ZCTA_MART: {"year": F.year("month_start")}})
+
     def build_marts_from_store(self) -> DataFrame:
+        """Rebuild both marts from the stored tables and the stored index."""
         s = self.store
-        return self.build_marts(s.read(OFFENSES_RAW), s.read(ZCTA_GEOMETRY), s.read(ACS_ZCTA),
-                                s.read(WEATHER_DAILY))
+        clean = staging.clean_offenses(s.read(OFFENSES_RAW))
+        self._publish_marts(marts.neighborhood_groups(clean), marts.zcta_groups(self.zone_index.place(clean)),
+                            s.read(ACS_ZCTA), s.read(WEATHER_DAILY))
+        return self.mart_totals()
+
+    def marts_are_current(self) -> bool:
+        """Whether the published group sums hold the stored raw table, placed with the
+        stored boundaries: they were published after both."""
+        made_from = [self.store.current(t) for t in (OFFENSES_RAW, ZCTA_CELLS)]
+        groups = self.store.current(ZCTA_GROUPS)
+        return groups is not None and all(c and c.committed_at < groups.committed_at for c in made_from)
+
+    def reload_years_into_marts(self, years, loaded_at: dt.datetime | None = None) -> None:
+        """Reload ``years`` into the raw table and change both marts by the difference.
+
+        Only the deleted and the added rows are cleaned and placed. Their group sums are
+        taken from and added to the published ones; census measures and weather are
+        attached anew. Marts that were not current (boundaries replaced, or a run stopped
+        between the two steps) are rebuilt.
+        """
+        layout, years = label_year_layout(), [str(y) for y in years]
+        current = self.marts_are_current()
+        deleted = self.store.read_partitions(OFFENSES_RAW, layout, years) if current else None
+        added = reliable_checkpoint(full_load_rows(self.pipeline.raw_offenses, years,
+                                                   loaded_at or self.pipeline.loaded_at))
+        self.store.replace_partitions(added, OFFENSES_RAW, layout, years)
+        if not current:
+            self.build_marts_from_store()
+            return
+        deleted, added = staging.clean_offenses(deleted), staging.clean_offenses(added)
+        index = self.zone_index
+        self._publish_marts(
+            marts.changed_groups(self.store.read(NEIGHBORHOOD_GROUPS), marts.neighborhood_groups(deleted),
+                                 marts.neighborhood_groups(added)),
+            marts.changed_groups(self.store.read(ZCTA_GROUPS), marts.zcta_groups(index.place(deleted)),
+                                 marts.zcta_groups(index.place(added))),
+            self.store.read(ACS_ZCTA), self.store.read(WEATHER_DAILY))
 
     def mart_totals(self) -> DataFrame:
         frames = []

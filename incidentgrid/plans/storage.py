@@ -31,6 +31,13 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+MAX_FOLDERS = 20  # that a table's current rows may lie in
+
+
+def _schema(commit) -> T.StructType:
+    return T.StructType.fromJson(json.loads(commit.schema_json))
+
+
 class TableStore:
     """A set of named tables under ``root`` with atomic publication."""
 
@@ -63,17 +70,27 @@ class TableStore:
         commit = self.current(table)
         if commit is None:
             raise KeyError(f"table {table!r} has not been published in {self.root}")
-        schema = T.StructType.fromJson(json.loads(commit.schema_json))
+        # Partition columns come back last; restore the written order.
         drops = {c for c in commit.drop_columns.split(",") if c}
-        parts: list[DataFrame] = []
+        columns = [f.name for f in _schema(commit).fields if f.name not in drops]
+        return self._rows(table).select(*columns)
+
+    def read_partitions(self, table: str, partition_by: dict, values: list[str],
+                        others: bool = False) -> DataFrame:
+        """The rows of the partitions ``values`` only, or with ``others`` all rows but those."""
+        (column,) = partition_by
+        inside = F.coalesce(F.col(column).isin(values), F.lit(False))
+        return self._rows(table).where(~inside if others else inside).select(*self.read(table).columns)
+
+    def _rows(self, table: str) -> DataFrame:
+        """The current rows with their partition columns."""
+        schema, parts = _schema(self.current(table)), []
         for c in self._since_whole_write(table):
             for column, values in json.loads(c.replaced or "{}").items():
                 gone = F.coalesce(F.col(column).isin(values), F.lit(False))
                 parts = [p.where(~gone) for p in parts]
             parts.append(self.spark.read.schema(schema).parquet(c.path))
-        # Partition columns come back last; restore the written order.
-        columns = [f.name for f in schema.fields if f.name not in drops]
-        return reduce(DataFrame.unionByName, [p.select(*columns) for p in parts])
+        return reduce(DataFrame.unionByName, parts)
 
     def _since_whole_write(self, table: str) -> list:
         commits = [r for r in self._commits() if r.table_name == table]
@@ -103,9 +120,13 @@ class TableStore:
         """Publish ``df`` in place of the partitions ``values`` of ``table``.
 
         ``partition_by`` holds the one text column that the table was written by. Rows of
-        ``df`` may lie in other partitions too; they are added to those.
+        ``df`` may lie in other partitions too; they are added to those. Once the table lies in
+        ``MAX_FOLDERS`` folders, it is written whole again, so that reads stay short.
         """
         (column,) = partition_by
+        if len(self._since_whole_write(table)) >= MAX_FOLDERS:
+            kept = self.read_partitions(table, partition_by, values, others=True)
+            return self.write(kept.unionByName(df), table, partition_by)
         self._commit([self._save(df, table, partition_by)], json.dumps({column: values}))
         return self.read(table)
 
@@ -125,8 +146,8 @@ class TableStore:
                 drops.append(name)
             cols.append(name)
         writer = out.write.mode("errorifexists")
-        if cols:
-            writer = writer.partitionBy(*cols)
+        if cols:  # few files per partition, also where one holds most rows
+            writer = out.hint("rebalance", *cols).write.mode("errorifexists").partitionBy(*cols)
         writer.parquet(path)
         return table, path, out.schema.json(), ",".join(drops)
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentgrid.operators.staging import CLEAN_OFFENSE_COLUMNS
+from incidentgrid.operators.zone_index import ZoneIndex, index_tables
 from incidentgrid.plans.jobs import NEIGHBORHOOD_MONTHLY_MART_SQL, OFFENSE_ZCTA_ASSIGNMENT_SQL
 from incidentgrid.plans.pipeline import LandedPipeline
+from incidentgrid.plans.refresh import ZCTA_CELLS, ZCTA_EDGES
 from incidentgrid.plans.storage import TableStore
 from incidentgrid.session import new_run_folder
 from incidentgrid.sources.landed import table_path
@@ -59,11 +61,13 @@ def streaming_zcta_assignment(spark, folder, run_folder: str | None = None,
     root = run_folder or new_run_folder(spark, "zcta-stream")
     pipe = LandedPipeline(spark, folder)
     store = TableStore(spark, f"{root}/store")
-    boundaries = store.write(pipe.clean_boundaries, "zcta_geometry")
+    cells, edges = index_tables(pipe.clean_boundaries)
+    store.write_together({ZCTA_CELLS: cells, ZCTA_EDGES: edges})
+    index = ZoneIndex(store.read(ZCTA_CELLS), store.read(ZCTA_EDGES))
     source, glob = offense_source(spark, folder)
     stream = streams.read_offense_stream(spark, source, glob, max_files_per_batch)
     target = f"{root}/assigned"
-    _await(streams.assign_zctas_stream(stream, boundaries, target, f"{root}/_checkpoint_assign"))
+    _await(streams.assign_zctas_stream(stream, index, target, f"{root}/_checkpoint_assign"))
     schema = pipe.assigned.schema
     return streams.read_batches(spark, target, schema).select(
         *[c for c in CLEAN_OFFENSE_COLUMNS if c != "occur_time"], "zcta")

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from incidentgrid.operators import marts, spatial, staging
+from incidentgrid.operators import marts, staging
+from incidentgrid.operators.zone_index import ZoneIndex
 from incidentgrid.sources.offenses import OFFENSE_COLUMNS
 
 OFFENSE_STREAM_SCHEMA = T.StructType(
@@ -140,19 +141,16 @@ def read_latest_mart(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(versions[max(versions)])
 
 
-def assign_zctas_stream(stream: DataFrame, boundaries: DataFrame, target: str, checkpoint: str,
-                        cell_deg: float = spatial.DEFAULT_CELL_DEG,
-                        band_deg: float = spatial.DEFAULT_BAND_DEG):
+def assign_zctas_stream(stream: DataFrame, index: ZoneIndex, target: str, checkpoint: str):
     """Clean and place each arriving batch in ZCTAs, appending to ``target``.
 
-    ``boundaries`` is fixed for the run; each batch's rows are written once.
+    ``index`` is stored and fixed for the run; each batch's rows are written once.
     """
     spark = stream.sparkSession
 
     def place(batch: DataFrame, batch_id: int) -> None:
         clean = staging.clean_offenses(batch.select(*OFFENSE_COLUMNS, "_loaded_at"))
-        assigned = spatial.point_in_polygon_join(clean, boundaries, cell_deg, band_deg)
-        write_batch_once(spark, assigned, target, batch_id)
+        write_batch_once(spark, index.place(clean), target, batch_id)
 
     return (stream.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(place).trigger(availableNow=True).start())

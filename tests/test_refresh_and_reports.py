@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from incidentgrid.operators.filters import DashboardFilter
-from incidentgrid.operators.marts import neighborhood_mart
-from incidentgrid.operators.staging import clean_offenses
-from incidentgrid.plans import dashboard, jobs, quality
+from incidentgrid.operators.marts import neighborhood_mart, zcta_mart
+from incidentgrid.operators.spatial import point_in_polygon_join
+from incidentgrid.operators.staging import clean_acs, clean_offenses
+from incidentgrid.operators.temporal import monthly_weather
+from incidentgrid.plans import dashboard, jobs, quality, storage
 from incidentgrid.plans.pipeline import DEFAULT_LOAD_TIME, LandedPipeline, SourceFilePipeline
 from incidentgrid.plans.jobs import SECOND_LOAD_TIME
 from incidentgrid.plans.refresh import Refresh, full_load_rows, replace_years
@@ -40,6 +43,72 @@ def test_reload_into_a_lasting_store_answers_from_its_marts(spark, landed_small,
     assert {"zcta_geometry", "zcta_reference"} in pairs and {"neighborhood_mart", "zcta_mart"} in pairs
 
 
+def marts_equal_a_rebuild(refresh) -> bool:
+    """Whether both published marts equal ones built from the stored raw table, without the stored index."""
+    s = refresh.store
+    clean = clean_offenses(s.read("offenses_raw"))
+    assigned = point_in_polygon_join(clean, s.read("zcta_geometry"))
+    weather = monthly_weather(s.read("weather_daily"))
+    for name, mart in (("neighborhood_mart", neighborhood_mart(clean)),
+                       ("zcta_mart", zcta_mart(assigned, clean_acs(s.read("acs_zcta")), weather))):
+        assert_same_rows(s.read(name).collect(), mart.select(*s.read(name).columns).collect())
+    return True
+
+
+def test_marts_follow_reloads_by_differences(spark, landed_small, scratch, monkeypatch):
+    changed = jobs.mart_delta_refresh(spark, landed_small, scratch).collect()
+    store = TableStore(spark, scratch)
+    pipe = LandedPipeline(spark, landed_small, SECOND_LOAD_TIME)
+    refresh = Refresh(store, pipe)
+    assert marts_equal_a_rebuild(refresh)
+    assert changed and all(r.before != r.after for r in changed)
+    assert sum((r.after or 0) - (r.before or 0) for r in changed) != 0
+
+    # Later landings lack some rows; no mart is rebuilt from all rows.
+    monkeypatch.setattr(Refresh, "build_marts_from_store", lambda self: pytest.fail("rebuilt"))
+    for years, kept in (((2023,), "offense_category like '%s%'"), ((2022, 2026), "false"), ((2022,), "true")):
+        pipe.raw_offenses = pipe.table("offenses").where(kept)
+        refresh.reload_years_into_marts(years)
+        assert marts_equal_a_rebuild(refresh)
+
+
+def test_marts_are_rebuilt_after_a_stop_between_the_steps(spark, landed_small, scratch, monkeypatch):
+    refresh = Refresh(TableStore(spark, scratch), LandedPipeline(spark, landed_small))
+    refresh.run_all(years=[2024, 2025])
+    before = refresh.mart_totals().collect()
+    with monkeypatch.context() as m:
+        m.setattr(Refresh, "_publish_marts", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.reload_years_into_marts([2026])
+    assert refresh.mart_totals().collect() == before and not refresh.marts_are_current()
+    refresh.reload_years_into_marts([2026])
+    assert marts_equal_a_rebuild(refresh)
+
+
+def test_a_revised_edition_replaces_boundaries_and_index(spark, landed_small, scratch):
+    features = LandedPipeline(spark, landed_small).table("zcta_features")
+    one = features.where("trim(zcta5ce20) <> '' and geometry_type is not null").orderBy("zcta5ce20").limit(40)
+    moved = jobs.boundary_revision(spark, landed_small, one, scratch).collect()
+    store = TableStore(spark, scratch)
+    assert sum(r.offenses for r in moved) == store.read("offenses_raw").count()
+    assert len({r.new_zcta for r in moved}) < len({r.old_zcta for r in moved})
+    assert all(r.new_zcta in (None, r.old_zcta) for r in moved)  # the rest lost their boundary
+    placed = point_in_polygon_join(clean_offenses(store.read("offenses_raw")), store.read("zcta_geometry"))
+    assert {(r.zcta, r["count"]) for r in placed.groupBy("zcta").count().collect()} == {
+        (z, sum(r.offenses for r in moved if r.new_zcta == z)) for z in {r.new_zcta for r in moved}}
+
+
+def test_a_table_in_many_folders_is_written_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 3)
+    store, layout = TableStore(spark, scratch), {"year": F.col("year")}
+    rows = lambda year, n: spark.createDataFrame([(str(year), n)], "year string, n int")
+    store.write(rows(2020, 0).union(rows(2021, 0)), "t", layout)
+    for n in range(1, 8):
+        store.replace_partitions(rows(2021, n), "t", layout, ["2021"])
+        assert sorted(map(tuple, store.read("t").collect())) == [("2020", 0), ("2021", n)]
+        assert len(store._since_whole_write("t")) <= 3
+
+
 def test_coverage_report_of_a_small_geography(spark):
     region = spark.createDataFrame([(z,) for z in "abcdef"], "zcta string")
     boundaries = spark.createDataFrame(

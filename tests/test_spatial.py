@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from incidentgrid.functions.geo import MULTIPOLYGON
 from incidentgrid.operators.spatial import point_in_polygon_join, point_zones
+from incidentgrid.operators.zone_index import ZoneIndex, index_tables
 
 # Made-up test geometry in plane degrees, lon/lat order.
 SQUARE_A = [[[[0.0, 0.0], [4.0, 0.0], [4.0, 4.0], [0.0, 4.0], [0.0, 0.0]]]]
@@ -38,11 +39,19 @@ def boundaries(spark):
     return spark.createDataFrame(rows, f"zcta string, geom {MULTIPOLYGON.simpleString()}")
 
 
-def assign(spark, boundaries, points, **kw):
-    facts = spark.createDataFrame(
+def _facts(spark, points):
+    return spark.createDataFrame(
         [(i, lon, lat, None) for i, (lon, lat) in enumerate(points)],
         "case_number int, open_data_lon double, open_data_lat double, occur_time string")
-    out = point_in_polygon_join(facts, boundaries, **kw).orderBy("case_number").collect()
+
+
+def assign(spark, boundaries, points, **kw):
+    out = point_in_polygon_join(_facts(spark, points), boundaries, **kw).orderBy("case_number").collect()
+    return [r.zcta for r in out]
+
+
+def assign_by_index(spark, boundaries, points, **kw):
+    out = ZoneIndex(*index_tables(boundaries, **kw)).place(_facts(spark, points)).orderBy("case_number").collect()
     return [r.zcta for r in out]
 
 
@@ -151,6 +160,24 @@ def test_matches_exact_brute_force_on_random_points(spark):
         hits = sorted(code for code, mp in polys.items() if any(_covers(p, px, py) for p in mp))
         want.append(hits[0] if hits else None)
     assert got == want
+    assert assign_by_index(spark, geo, points) == want
+
+
+def test_most_of_a_polygon_is_answered_without_its_edges(spark, boundaries):
+    cells, _ = index_tables(boundaries)
+    area = {r.zcta: r.inner for r in cells.groupBy("zcta").agg(
+        F.sum(F.when(F.col("is_inner"), F.col("cell") * F.col("cell")).otherwise(0)).alias("inner")).collect()}
+    assert 13 < area["00001"] < 16 and 6 < area["00040"] < 8  # of 16 and 8 square degrees
+
+
+@pytest.mark.parametrize("cell", [1 / 2048, 1.0])
+def test_the_index_follows_the_cover_rules(spark, boundaries, cell):
+    corners = [(x / 2, y / 2) for x in range(-1, 90) for y in range(-1, 13)]
+    assert assign_by_index(spark, boundaries, corners, cell_deg=cell) == assign(spark, boundaries, corners)
+
+
+def test_an_empty_boundary_table_covers_nothing(spark, boundaries):
+    assert assign_by_index(spark, boundaries.limit(0), [(2.0, 2.0)]) == [None]
 
 
 def test_point_zones_plan_has_no_cartesian_or_nested_loop_join(spark, boundaries):
