@@ -32,7 +32,8 @@ from incidentgrid.llm.tables import documents, saved
 from incidentgrid.llm.token_planes import compress_planes, expand_planes
 from incidentgrid.llm.tokenizing import PieceMemory, cut, encoder
 
-CHUNK_LINKS = 2_000_000
+CHUNK_LINKS = 1_000_000
+REMEMBERED = 200_000  # pieces of each vocabulary, as a worker holds two memories
 FIRST_ENDS, SECOND_ENDS, BOTH_END = 1, 2, 3
 _BOTH_END = bytes([BOTH_END])
 _CHUNK = ("chunk long, doc_ids array<long>, n_links array<long>, pairs array<long>, n_documents array<long>, "
@@ -104,7 +105,7 @@ class PieceEncoder(PieceMemory):
     SPLIT = re.compile(r"[^▁]▁|.\n|[^\W_²³¹][,.]")
 
     def __init__(self, path: str):
-        super().__init__()
+        super().__init__(REMEMBERED)
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
         self.tokens = [bytes([int(piece[3:5], 16)]) if self._model.is_byte(i)
@@ -127,7 +128,8 @@ def piece_encoder(path: str) -> PieceEncoder:
 
 def _chunks(byte_level_file: str, piece_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_encoder, second_encoder = encoder(byte_level_file, plain_specials=True), piece_encoder(piece_file)
+        first_encoder = encoder(byte_level_file, plain_specials=True, remembered=REMEMBERED)
+        second_encoder = piece_encoder(piece_file)
         second_tokens = second_encoder.tokens
         first_sizes = np.array([len(t) for t in _byte_level_tokens(byte_level_file)])
         second_sizes = np.array([len(t) for t in second_tokens])

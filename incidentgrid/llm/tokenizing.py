@@ -48,10 +48,14 @@ def cut(text: str | None) -> list[str]:
 
 
 class PieceMemory:
-    """Encodes texts to ids as little-endian unsigned 32-bit bytes, piece by piece."""
+    """Encodes texts to ids as little-endian unsigned 32-bit bytes, piece by piece.
 
-    def __init__(self):
+    About ``remembered`` pieces are kept; the ids do not depend on it.
+    """
+
+    def __init__(self, remembered: int = MAX_REMEMBERED):
         self._known: dict[str, bytes] = {}
+        self._remembered = remembered
 
     def _learn(self, pieces: set[str]) -> None:
         """Put the ids of ``pieces`` into ``_known``."""
@@ -59,8 +63,8 @@ class PieceMemory:
 
     def encode_cut(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of texts that ``cut`` has cut."""
-        if len(self._known) > MAX_REMEMBERED:  # the words met first are the frequent ones
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED // 2))
+        if len(self._known) > self._remembered:  # the words met first are the frequent ones
+            self._known = dict(islice(self._known.items(), self._remembered // 2))
         known = self._known
         new = set(filterfalse(known.__contains__, chain.from_iterable(texts)))
         self._learn(new)
@@ -82,8 +86,8 @@ class RememberingEncoder(PieceMemory):
     of ordinary text.
     """
 
-    def __init__(self, path: str, plain_specials: bool = False):
-        super().__init__()
+    def __init__(self, path: str, plain_specials: bool = False, remembered: int = MAX_REMEMBERED):
+        super().__init__(remembered)
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = plain_specials
 
@@ -110,7 +114,7 @@ class RememberingEncoder(PieceMemory):
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, plain_specials: bool = False) -> RememberingEncoder:
+def encoder(path: str, plain_specials: bool = False, remembered: int = MAX_REMEMBERED) -> RememberingEncoder:
     """The process-wide encoder of a tokenizer file (each Python worker loads it once)."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return RememberingEncoder(path, plain_specials)
+    return RememberingEncoder(path, plain_specials, remembered)
