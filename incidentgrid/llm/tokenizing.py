@@ -24,6 +24,8 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _CUT = re.compile(f"(?<=[!-~{_LETTERS}])(?=[ \\n][!-~{_LETTERS}])|(?<=[{_LETTERS}])(?=[,.])")
 _STOP_AFTER_MARK = re.compile(f"[,.](?<![0-9{_LETTERS}Α-ΡΣ-Ωα-ωА-яぁ-ゖァ-ヺ一-龥가-힣][,.])")
 _PLAIN = re.compile(f" [{_LETTERS}]+")
+# White space other than lone spaces and line feeds, and the character that marks cuts.
+_ODD_SPACE = ["  ", "\n\n", " \n", "\n ", "\0"] + [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 _SPECIAL = "<|"  # how strings of special tokens begin
 MAX_REMEMBERED = 600_000  # pieces; about 100 MB
 _LONGEST = 40  # characters of a piece that is remembered
@@ -36,12 +38,8 @@ def cut(text: str | None) -> list[str]:
         return []
     if _SPECIAL in text:
         return [text]
-    parts = text.replace("\n", " ").split(" ")
-    if not parts[0]:  # a space or line feed before the first word
-        del parts[0]
     # Words lie between lone spaces and line feeds, and stops follow letters or digits: cut at all.
-    if (parts == text.split()
-            and "\0" not in text and not _STOP_AFTER_MARK.search(text)):
+    if not (any(map(text.__contains__, _ODD_SPACE)) or _STOP_AFTER_MARK.search(text)):
         return (text.replace(" ", "\0 ").replace("\n", "\0\n").replace(",", "\0,").replace(".", "\0.")
                 .split("\0"))
     return _CUT.split(text)
