@@ -13,8 +13,12 @@ from incidentgrid.operators.broadcast import broadcast_if_small
 HEADER_PREFIX = "GEOID"
 
 
+# A cast alone would also take Java's own forms, such as 45.5d and 0x1p3.
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def _finite_number(c):
-    n = c.try_cast("double")
+    n = F.when(c.rlike(_DECIMAL), c.try_cast("double"))
     return F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), n)
 
 

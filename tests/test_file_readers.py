@@ -71,3 +71,12 @@ def test_weather_json_days(spark, scratch):
     days = daily_weather(payloads, dt.datetime(2027, 1, 10)).orderBy("obs_date").collect()
     assert [(r.obs_date, r.temp_max_c, r.precip_mm) for r in days] == [
         (dt.date(2022, 1, 1), 5.0, 1.5), (dt.date(2022, 1, 2), None, None)]
+
+
+def test_gazetteer_takes_decimal_numbers_only(spark):
+    rows = ["45.5", "+4.55e1", ".5", "45.", "45.5d", "0x1p3", "1f", "NaN", "Infinity", "1e999", "", " "]
+    lines = spark.createDataFrame([("\t".join([str(i), "", "", "", "", text, "-1.5"]),) for i, text in enumerate(rows)],
+                                  "line string")
+    region = spark.createDataFrame([(str(i),) for i in range(len(rows))], "zcta string")
+    found = interior_points(lines, region, dt.datetime(2024, 1, 1)).collect()
+    assert {r.zcta: r.intpt_lat for r in found} == {"0": 45.5, "1": 45.5, "2": 0.5, "3": 45.0}
