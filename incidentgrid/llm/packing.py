@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from incidentgrid.llm.hashing import text_slices
 from incidentgrid.llm.tables import checked_broadcast, documents, saved
-from incidentgrid.llm.tokenizing import encoder
+from incidentgrid.llm.tokenizing import MAX_REMEMBERED, encoder
 
 MAX_BROADCAST_RANKS = 1_000_000
 _PIECE = "file int, doc_id long, piece int, start long, length long, ids_crc32 long, rank long"
@@ -90,13 +90,14 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
 
 def _pieces(tokenizer_file: str, end_id: int, capacity: int, keep_ids: bool):
     end = np.array([end_id], "<u4").tobytes()
+    remembered = MAX_REMEMBERED // 4 if keep_ids else MAX_REMEMBERED  # kept ids need memory too
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, ranks = TaskContext.get().partitionId(), Counter()
         for part in text_slices(batches):
             rows, kept = [], []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(),
-                                   encoder(tokenizer_file).encode(part.column("text").to_pylist())):
+                                   encoder(tokenizer_file, remembered=remembered).encode(part.column("text").to_pylist())):
                 ids += end
                 n, start, piece = len(ids) // 4, 0, 0
                 while start < n:
