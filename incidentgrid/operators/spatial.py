@@ -59,13 +59,13 @@ def polygon_parts(boundaries: DataFrame) -> DataFrame:
         .select(F.xxhash64("fid", "part").alias("pid"), "zcta", "rings")
 
 
-def polygon_edges(parts: DataFrame) -> DataFrame:
-    """One row per ring edge: (pid, zcta, x1, y1, x2, y2) with y1 <= y2.
+def polygon_edges(parts: DataFrame, keys: tuple[str, ...] = ("pid", "zcta")) -> DataFrame:
+    """One row per ring edge: (*keys, x1, y1, x2, y2) with y1 <= y2.
 
     The closing edge from the last vertex back to the first is included; for a
     closed ring it has zero length and cannot change the result.
     """
-    rings = parts.select("pid", "zcta", F.explode("rings").alias("ring"))
+    rings = parts.select(*keys, F.explode("rings").alias("ring"))
     n = F.size("ring")
     pairs = F.transform(
         F.sequence(F.lit(0), n - 1),
@@ -76,9 +76,9 @@ def polygon_edges(parts: DataFrame) -> DataFrame:
     )
     edges = (
         rings.where(n >= 2)
-        .select("pid", "zcta", F.explode(pairs).alias("e"))
+        .select(*keys, F.explode(pairs).alias("e"))
         .select(
-            "pid", "zcta",
+            *keys,
             F.get("e.a", 0).alias("ax"), F.get("e.a", 1).alias("ay"),
             F.get("e.b", 0).alias("bx"), F.get("e.b", 1).alias("by"),
         )
@@ -88,7 +88,7 @@ def polygon_edges(parts: DataFrame) -> DataFrame:
     for c in ("ax", "ay", "bx", "by"):
         finite = finite & F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
     return edges.where(finite).select(
-        "pid", "zcta",
+        *keys,
         F.when(a_low, F.col("ax")).otherwise(F.col("bx")).alias("x1"),
         F.when(a_low, F.col("ay")).otherwise(F.col("by")).alias("y1"),
         F.when(a_low, F.col("bx")).otherwise(F.col("ax")).alias("x2"),

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from incidentgrid.operators.filters import NO_FILTER, DashboardFilter
 from incidentgrid.operators.staging import CLEAN_OFFENSE_COLUMNS, clean_boundaries
-from incidentgrid.operators import staging, temporal
+from incidentgrid.operators import nearest_zone, staging, temporal
 from incidentgrid.operators.marts import ZCTA_KEYS
-from incidentgrid.plans import dashboard, forecast, measures, near_repeat, quality
+from incidentgrid.plans import dashboard, forecast, level_shifts, measures, near_repeat, quality
+from incidentgrid.plans import reporting_delay as delays
 from incidentgrid.plans.pipeline import (
     DEFAULT_LOAD_TIME,
     LandedPipeline,
@@ -300,6 +301,21 @@ def near_repeat_offenses(spark, folder):
     return near_repeat.near_repeats(_pipe(spark, folder).assigned)
 
 
+def neighborhood_level_shifts(spark, folder, first_month: dt.date = level_shifts.FIRST_MONTH,
+                              years: int = level_shifts.YEARS):
+    return level_shifts.neighborhood_level_shifts(_pipe(spark, folder).neighborhood_mart, first_month, years)
+
+
+def reporting_delay(spark, folder, first_month: dt.date = delays.FIRST_MONTH,
+                    last_month: dt.date = delays.LAST_MONTH):
+    return delays.reporting_delay(_pipe(spark, folder).clean_offenses, first_month, last_month)
+
+
+def uncovered_offenses(spark, folder, limit_m: float = nearest_zone.LIMIT_M):
+    pipe = _pipe(spark, folder)
+    return nearest_zone.uncovered_offenses(pipe.clean_offenses, pipe.clean_boundaries, limit_m)
+
+
 def neighborhood_forecast(spark, folder, first_month: dt.date = forecast.FIRST_FORECAST_MONTH):
     """Monthly totals per neighborhood a year ahead, beside what happened."""
     mart = _pipe(spark, folder).neighborhood_mart_materialised

@@ -11,6 +11,7 @@ from incidentgrid.plans import jobs as j
 from incidentgrid.plans import measures as m
 from incidentgrid.plans import near_repeat as n
 from incidentgrid.plans import quality as q
+from incidentgrid.plans import reporting_delay as r
 from incidentgrid.plans import stream_jobs as s
 
 
@@ -72,6 +73,7 @@ def queries() -> dict[str, str]:
         "precip_by_category": d.PRECIP_BY_CATEGORY_SQL,
         "daily_weather_effect": m.DAILY_WEATHER_EFFECT_SQL,
         "near_repeat_offenses": n.NEAR_REPEATS_SQL,
+        "reporting_delay": r.REPORTING_DELAY_SQL,
         "demographics": d.DEMOGRAPHICS_SQL,
         "demographics_filtered": d.DEMOGRAPHICS_DOWNTOWN_SQL,
         "seasonal_heatmap": d.SEASONAL_HEATMAP_SQL,
