@@ -192,7 +192,7 @@ def overlaps(edges: DataFrame, cell_deg: float = PAIR_CELL_DEG, least_share: flo
     return (areas.where("zcta < other")
             .join(own.select("zcta", F.col("area").alias("own")), "zcta")
             .join(own.select("other", F.col("area").alias("other_own")), "other")
-            .select("zcta", "other", (F.col("area") / F.least("own", "other_own")).alias("share"))
+            .select("zcta", "other", F.least(F.col("area") / F.least("own", "other_own"), F.lit(1.0)).alias("share"))
             .where(F.col("share") > least_share))
 
 
