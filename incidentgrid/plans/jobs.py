@@ -17,7 +17,7 @@ from incidentgrid.operators.filters import NO_FILTER, DashboardFilter
 from incidentgrid.operators.staging import CLEAN_OFFENSE_COLUMNS, clean_boundaries
 from incidentgrid.operators import nearest_zone, staging, temporal
 from incidentgrid.operators.marts import ZCTA_KEYS
-from incidentgrid.plans import dashboard, forecast, level_shifts, measures, near_repeat, quality
+from incidentgrid.plans import dashboard, forecast, hot_spots, level_shifts, measures, near_repeat, quality
 from incidentgrid.plans import reporting_delay as delays
 from incidentgrid.plans.pipeline import (
     DEFAULT_LOAD_TIME,
@@ -301,6 +301,12 @@ def near_repeat_offenses(spark, folder):
     return near_repeat.near_repeats(_pipe(spark, folder).assigned)
 
 
+def rate_hot_spots(spark, folder):
+    pipe = _pipe(spark, folder)
+    areas = dashboard.choropleth(pipe.filtered_zcta_mart(NO_FILTER), pipe.clean_boundaries)
+    return hot_spots.rate_hot_spots(areas.select("zcta", "total", "population"), pipe.clean_boundaries)
+
+
 def neighborhood_level_shifts(spark, folder, first_month: dt.date = level_shifts.FIRST_MONTH,
                               years: int = level_shifts.YEARS):
     return level_shifts.neighborhood_level_shifts(_pipe(spark, folder).neighborhood_mart, first_month, years)
