@@ -75,6 +75,30 @@ def test_current_rows_drop_superseded_copies(spark):
     assert got == [("a", "offenses_2025.csv"), ("b", "offenses_2024.csv")]
 
 
+def test_current_rows_stay_where_they_are_read(spark):
+    landed = spark.createDataFrame(spark.sparkContext.parallelize([("offenses_2025.csv", T_NEW)] * 40, 4),
+                                   "source_file string, _loaded_at timestamp")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")
+    try:
+        counts = current_rows(landed).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(limit)
+    assert [r["count"] for r in counts] == [10] * 4
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(200_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        stored = TableStore(spark, scratch).write(rows, "texts", {"kind": F.lit("one")})
+    finally:
+        spark.conf.unset(size)
+    assert 4 < len(stored.inputFiles()) <= 32 and stored.count() == 200_000
+
+
+
 def test_missing_vintages(spark):
     stored = spark.createDataFrame([("2022",), ("2024",)], "acs_year string")
     assert [r.acs_year for r in missing_vintages(spark, stored, 2022, 2025).orderBy("acs_year").collect()] \
