@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from incidentgrid.plans import jobs, stream_jobs
-from incidentgrid.plans.pipeline import LandedPipeline
+from incidentgrid.plans.pipeline import LandedPipeline, SourceFilePipeline
 from incidentgrid.plans.refresh import Refresh, current_rows, missing_vintages, replace_years
 from incidentgrid.plans.storage import TableStore
 from incidentgrid.sources.offenses import OFFENSE_COLUMNS, RAW_COLUMNS, scan_offense_csv
@@ -233,3 +233,11 @@ def test_weather_payload_names_are_utc_in_any_session_zone(spark):
         assert moment.select(weather_payload_id("t")).first()[0] == "2026-11-02T03:00:09.123456Z"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_delivered_files_are_read_once_and_not_shuffled(spark, scratch):
+    row = [tuple(c for c in OFFENSE_COLUMNS)]  # made up: each field holds its column's name
+    spark.createDataFrame(row, OFFENSE_COLUMNS).write.option("header", True).csv(f"{scratch}/offenses")
+    rows = SourceFilePipeline(spark, scratch).current_offenses()
+    assert [tuple(r)[:-1] for r in rows.collect()] == row
+    assert "Exchange" not in rows._jdf.queryExecution().toString()
