@@ -30,7 +30,9 @@ def test_near_repeats_by_hand(spark):
         ("f", "Theft", day(0), 45.5, -122.6, None),
         (None, "Theft", day(0), 45.5, -122.6, "97201"),
     ]
-    got = near_repeats(spark.createDataFrame(rows, INCIDENTS)).collect()
+    repeats = near_repeats(spark.createDataFrame(rows, INCIDENTS))
+    assert repeats.inputFiles()  # incidents are stored once for all branches
+    got = repeats.collect()
     # a-b on day 0 and a-b three days apart; c with a and b of day 0 and with a of day 3.
     assert_same_rows(got, [("Theft", 0, 7, 2, 5 * 2 / (2 * 2)), ("Theft", 200, 56, 3, 5 * 3 / (3 * 3))])
     assert near_repeats(spark.createDataFrame([], INCIDENTS)).collect() == []
