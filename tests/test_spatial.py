@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from incidentgrid.functions.geo import MULTIPOLYGON
-from incidentgrid.operators.spatial import point_in_polygon_join, point_zones
+from incidentgrid.operators import zone_index
+from incidentgrid.operators.spatial import attach_zones, point_in_polygon_join, point_zones
 from incidentgrid.operators.zone_index import ZoneIndex, index_tables
 
 # Made-up test geometry in plane degrees, lon/lat order.
@@ -184,3 +185,31 @@ def test_point_zones_plan_has_no_cartesian_or_nested_loop_join(spark, boundaries
     pts = spark.createDataFrame([(2.0, 2.0)], "lon double, lat double")
     plan = point_zones(pts, boundaries)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_offenses_without_a_location_are_spread_over_the_join(spark):
+    facts = _facts(spark, [(None, None)] * 400 + [(2.0, 2.0)])
+    zones = spark.createDataFrame([(2.0, 2.0, "00001")], "open_data_lon double, open_data_lat double, zcta string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = attach_zones(facts, zones).select("zcta", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [r.zcta for r in rows if r.zcta] == ["00001"] and len(rows) == 401
+    assert len({r.task for r in rows if r.zcta is None}) == 8
+
+
+def test_more_points_are_placed_by_more_tasks(spark, boundaries, monkeypatch):
+    class Watched(ZoneIndex):
+        def covering_zones(self, points, *args):
+            self.tasks = points.rdd.getNumPartitions()
+            return super().covering_zones(points, *args)
+
+    monkeypatch.setattr(zone_index, "POINTS_PER_TASK", 10)
+    index = Watched(*index_tables(boundaries))
+    placed = index.place(_facts(spark, [(i / 10, 2.0) for i in range(45)]))
+    assert placed.where("zcta = '00001'").count() == 41 and index.tasks == 5
